@@ -94,12 +94,18 @@ def route_dimension_changes(changes: DataFrame, rule_changes: DataFrame) -> Data
     payload = keep_columns(F.col("data"), F.col("rule.sink_columns"))
     routed = routed.select("seq", "ts", "type", F.col("rule.sink_table").alias("sink_table"),
                            payload.alias("payload"), F.col("rule.sink_row_key").alias("sink_row_key"))
-    return (routed.withColumn("row_key", F.col("payload").getItem(F.col("sink_row_key")))
+    return (routed.withColumn("row_key", F.try_element_at(F.col("payload"), F.col("sink_row_key")))
             .where(F.col("row_key").isNotNull()).drop("sink_row_key"))
 
 
-def merge_cells(routed: DataFrame) -> DataFrame:
-    """Final dimension rows from routed changes (see module docstring)."""
+def cell_partials(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Reduce routed changes to mergeable partials.
+
+    ``cells``: per ``(sink_table, row_key, k)`` the latest non-NULL value ``v``
+    and its position ``at``; ``deletes``: per row the position of its latest
+    delete.  Partials of any split of the changes merge with ``merge_partials``
+    to the partials of the whole.
+    """
     pos = F.struct("ts", "seq")
     deletes = (routed.where(F.col("type") == "delete").groupBy("sink_table", "row_key")
                .agg(F.max(pos).alias("deleted_at")))
@@ -108,7 +114,27 @@ def merge_cells(routed: DataFrame) -> DataFrame:
              .where(F.col("v").isNotNull())
              .groupBy("sink_table", "row_key", "k")
              .agg(F.max_by("v", pos).alias("v"), F.max(pos).alias("at")))
-    live = (cells.join(deletes, ["sink_table", "row_key"], "left")
+    return cells, deletes
+
+
+def merge_partials(cells: DataFrame, deletes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge stacked partials (e.g. one set per micro-batch); idempotent."""
+    cells = cells.groupBy("sink_table", "row_key", "k").agg(F.max_by("v", "at").alias("v"), F.max("at").alias("at"))
+    deletes = deletes.groupBy("sink_table", "row_key").agg(F.max("deleted_at").alias("deleted_at"))
+    return cells, deletes
+
+
+def dimension_view(cells: DataFrame, deletes: DataFrame, resets: DataFrame) -> DataFrame:
+    """Live rows from merged partials and table lifecycles.
+
+    A cell survives when its table is active, it is at or after the table's
+    last reset, and it is newer than its row's last delete.  Because each
+    partial holds the latest position, filtering after the merge equals
+    filtering the changes before it.
+    """
+    live = (cells.join(F.broadcast(resets), "sink_table", "inner")
+            .where(F.col("active") & (F.col("reset_ts_ms").isNull() | (F.col("at.ts") >= F.col("reset_ts_ms"))))
+            .join(deletes, ["sink_table", "row_key"], "left")
             .where(F.col("deleted_at").isNull() | (F.col("at") > F.col("deleted_at"))))
     return (live.groupBy("sink_table", "row_key")
             .agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("cells")))
@@ -117,11 +143,8 @@ def merge_cells(routed: DataFrame) -> DataFrame:
 def dimension_rows(changes: DataFrame, rule_changes: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Every live dimension row: ``(sink_table, row_key, cells)``."""
     routed = route_dimension_changes(dimension_candidates(changes, database), rule_changes)
-    resets = F.broadcast(table_resets(rule_changes))
-    routed = (routed.join(resets, "sink_table", "inner")
-              .where(F.col("active") & (F.col("reset_ts_ms").isNull() | (F.col("ts") >= F.col("reset_ts_ms"))))
-              .drop("active", "reset_ts_ms"))
-    return merge_cells(routed)
+    cells, deletes = cell_partials(routed)
+    return dimension_view(cells, deletes, table_resets(rule_changes))
 
 
 def dim_maintenance(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:

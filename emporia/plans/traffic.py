@@ -85,46 +85,60 @@ def action_records(logs: DataFrame) -> DataFrame:
         a.getItem("item_type").alias("item_type"))
 
 
-def split_records(logs: DataFrame) -> DataFrame:
-    """All five record kinds in one narrow table keyed by ``(log_type, seq, pos)``.
+RECORD_TYPE = "struct<log_type:string,pos:int,item:string,action_id:string,error_code:bigint,full:boolean>"
+
 
-    Built with one pass over the logs: each log expands to its records through
-    a single ``explode`` of an array of tagged structs, so no branch rescans
-    the input.
+def record_array():
+    """Per log, the array of its split records as tagged structs.
+
+    ``full`` marks page, display and action records, which carry the log's
+    device, flag, time and page; error and start records carry only their
+    key and error code.
     """
     p = F.col("page")
     is_page = p.isNotNull() & F.col("start").isNull()
-    rec = "struct<log_type:string,pos:int,item:string,action_id:string,error_code:bigint,full:boolean>"
+    no_code = F.lit(None).cast("bigint")
+    none = F.lit(None).cast("string")
+    maps = "array<map<string,string>>"
 
     def one(kind, pos, item, action_id, error_code, full):
         return F.struct(F.lit(kind).alias("log_type"), pos.cast("int").alias("pos"), item.alias("item"),
                         action_id.alias("action_id"), error_code.alias("error_code"), F.lit(full).alias("full"))
 
-    none = F.lit(None).cast("string")
     err = F.when(F.col("err").isNotNull(), F.array(one(
         "err", F.lit(0), none, none, int_value(F.col("err").getItem("error_code"), "bigint"), False)))
-    start = F.when(F.col("start").isNotNull(), F.array(one("start", F.lit(0), none, none,
-                                                           F.lit(None).cast("bigint"), False)))
-    page = F.when(is_page, F.array(one("page", F.lit(0), p.getItem("item"), p.getItem("action_id"),
-                                       F.lit(None).cast("bigint"), True)))
-    displays = F.when(is_page, F.transform(F.coalesce("displays", F.array().cast("array<map<string,string>>")),
-                                           lambda d, i: one("display", i, d.getItem("item"),
-                                                            d.getItem("action_id"), F.lit(None).cast("bigint"),
-                                                            True)))
-    actions = F.when(is_page, F.transform(F.coalesce("actions", F.array().cast("array<map<string,string>>")),
-                                          lambda a, i: one("action", i, a.getItem("item"),
-                                                           a.getItem("action_id"), F.lit(None).cast("bigint"),
-                                                           True)))
-    empty = F.array().cast(f"array<{rec}>")
-    records = F.concat(*[F.coalesce(x, empty) for x in (err, start, page, displays, actions)])
-    out = logs.select("seq", "mid", "is_new", "ts", p.getItem("page_id").alias("page_id"),
-                      F.explode(records).alias("r"))
-    full = F.col("r.full")
+    start = F.when(F.col("start").isNotNull(), F.array(one("start", F.lit(0), none, none, no_code, False)))
+    page = F.when(is_page, F.array(one("page", F.lit(0), p.getItem("item"), p.getItem("action_id"), no_code, True)))
+    displays = F.when(is_page, F.transform(
+        F.coalesce("displays", F.array().cast(maps)),
+        lambda d, i: one("display", i, d.getItem("item"), d.getItem("action_id"), no_code, True)))
+    actions = F.when(is_page, F.transform(
+        F.coalesce("actions", F.array().cast(maps)),
+        lambda a, i: one("action", i, a.getItem("item"), a.getItem("action_id"), no_code, True)))
+    empty = F.array().cast(f"array<{RECORD_TYPE}>")
+    return F.concat(*[F.coalesce(x, empty) for x in (err, start, page, displays, actions)])
+
+
+def explode_records(df: DataFrame, records: str = "r") -> DataFrame:
+    """Flatten ``(seq, mid, is_new, ts, page_id, <records>)`` to split rows."""
+    out = df.select("seq", "mid", "is_new", "ts", "page_id", F.explode(records).alias("__r"))
+    full = F.col("__r.full")
     return out.select(
-        "r.log_type", "seq", "r.pos",
+        "__r.log_type", "seq", "__r.pos",
         F.when(full, F.col("mid")).alias("mid"), F.when(full, F.col("is_new")).alias("is_new"),
         F.when(full, F.col("ts")).alias("ts"), F.when(full, F.col("page_id")).alias("page_id"),
-        "r.item", "r.action_id", "r.error_code")
+        "__r.item", "__r.action_id", "__r.error_code")
+
+
+def split_records(logs: DataFrame) -> DataFrame:
+    """All five record kinds in one narrow table keyed by ``(log_type, seq, pos)``.
+
+    One pass over the logs: each log expands to its records through a single
+    ``explode`` of an array of tagged structs, so no branch rescans the input.
+    """
+    logs = logs.select("seq", "mid", "is_new", "ts", F.col("page").getItem("page_id").alias("page_id"),
+                       record_array().alias("r"))
+    return explode_records(logs)
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
