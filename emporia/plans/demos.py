@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emporia.operators.running import running_totals
 from emporia.operators.tasks import map_with_lifecycle
 from emporia.operators.windows import window_reduce_all, window_sums
-from emporia.sources.feeds import read_table
+from emporia.sources.feeds import read_feed
 from emporia.sources.text import readings, tokens
 
 WINDOW_MS = 10_000
@@ -20,7 +20,7 @@ PARTITIONS = 3
 
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
-    return readings(read_table(spark, root, "sensor_feed"))
+    return readings(read_feed(spark, root, "sensor_feed"))
 
 
 def word_occurrences(lines: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def word_counts(lines: DataFrame) -> DataFrame:
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of each token, split on single spaces, case-sensitive."""
-    return word_counts(read_table(spark, root, "word_lines"))
+    return word_counts(read_feed(spark, root, "word_lines"))
 
 
 def running_word_counts(lines: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 
 def word_count_running(spark: SparkSession, root: str) -> DataFrame:
     """For every token occurrence, the count of that token so far."""
-    return running_word_counts(read_table(spark, root, "word_lines"))
+    return running_word_counts(read_feed(spark, root, "word_lines"))
 
 
 def sensor_parse(spark: SparkSession, root: str) -> DataFrame:

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia import DEFAULT_DATABASE
+from emporia.session import materialized
 from emporia.sources.changes import distinct_messages, parse_changes
-from emporia.sources.feeds import read_table
+from emporia.sources.feeds import read_feed, read_table
 from emporia.sources.rules import (DIM_RULE_FIELDS, current_rules, keep_columns, parse_rule_changes,
                                    rule_at, rule_versions)
 
@@ -142,14 +143,14 @@ def dimension_view(cells: DataFrame, deletes: DataFrame, resets: DataFrame) -> D
 
 def dimension_rows(changes: DataFrame, rule_changes: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Every live dimension row: ``(sink_table, row_key, cells)``."""
-    routed = route_dimension_changes(dimension_candidates(changes, database), rule_changes)
+    routed = materialized(route_dimension_changes(dimension_candidates(changes, database), rule_changes))
     cells, deletes = cell_partials(routed)
     return dimension_view(cells, deletes, table_resets(rule_changes))
 
 
 def dim_maintenance(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Every configured dimension table, current after the whole change feed."""
-    changes = parse_changes(distinct_messages(read_table(spark, root, "topic_db")))
+    changes = parse_changes(distinct_messages(read_feed(spark, root, "topic_db")))
     return dimension_rows(changes, dim_rule_changes(spark, root), database)
 
 
@@ -161,7 +162,7 @@ def changed_keys(changes: DataFrame, rule_changes: DataFrame, database: str = DE
 
 def dim_changed_keys(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Keys of dimension rows made stale by updates and deletes, for cache eviction."""
-    changes = parse_changes(distinct_messages(read_table(spark, root, "topic_db")))
+    changes = parse_changes(distinct_messages(read_feed(spark, root, "topic_db")))
     return changed_keys(changes, dim_rule_changes(spark, root), database)
 
 
@@ -192,8 +193,9 @@ def order_detail_enriched(spark: SparkSession, root: str, database: str = DEFAUL
     """Order lines enriched with product and province attributes from the dimensions."""
     from emporia.plans.facts import order_line_facts, ORDER_TABLES
     from emporia.sources.changes import shop_changes
-    raw = read_table(spark, root, "topic_db")
-    lines = order_line_facts(shop_changes(raw, database, ORDER_TABLES)).select("id", "sku_id", "province_id")
+    raw = read_feed(spark, root, "topic_db")
+    lines = order_line_facts(materialized(shop_changes(raw, database, ORDER_TABLES)))
+    lines = lines.select("id", "sku_id", "province_id")
     dims = dim_maintenance(spark, root, database)
     return enrich_lines(lines, dims).select("id", "sku_id", "province_id", "sku_name", "spu_id", "tm_id",
                                             "category3_id", "province_name")

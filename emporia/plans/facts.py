@@ -21,7 +21,8 @@ from emporia.functions.numbers import MONEY, int_value, money
 from emporia.operators.joins import interval_join
 from emporia.sources.changes import inserts, shop_changes, transitions
 from emporia.sources.dictionary import code_names, decode
-from emporia.sources.feeds import read_table
+from emporia.session import materialized
+from emporia.sources.feeds import read_feed, read_table
 
 ORDER_TABLES = ["order_detail", "order_info", "order_detail_activity", "order_detail_coupon"]
 LINE_RETENTION_MS = 5_000
@@ -69,7 +70,7 @@ def cart_add_facts(changes: DataFrame) -> DataFrame:
 
 def fact_cart_add(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Items added to carts: each cart insert and each quantity increase."""
-    raw = read_table(spark, root, "topic_db")
+    raw = read_feed(spark, root, "topic_db")
     return cart_add_facts(shop_changes(raw, database, ["cart_info"]))
 
 
@@ -95,7 +96,7 @@ def comment_facts(changes: DataFrame, names: DataFrame, zone: str = DEFAULT_ZONE
 def fact_comment(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
                  zone: str = DEFAULT_ZONE) -> DataFrame:
     """New product comments with the rating code decoded."""
-    changes = shop_changes(read_table(spark, root, "topic_db"), database, ["comment_info"])
+    changes = shop_changes(read_feed(spark, root, "topic_db"), database, ["comment_info"])
     return comment_facts(changes, code_names(read_table(spark, root, "base_dic")), zone)
 
 
@@ -152,7 +153,7 @@ def _attached(base: DataFrame, extras: DataFrame, columns: list[str], retention_
 
 def fact_order_detail(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Order lines with header, promotion and coupon, keyed by line id."""
-    changes = shop_changes(read_table(spark, root, "topic_db"), database, ORDER_TABLES)
+    changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database, ORDER_TABLES))
     return order_line_facts(changes)
 
 
@@ -180,7 +181,7 @@ def cancel_facts(changes: DataFrame, lines: DataFrame, retention_ms: int = CANCE
 
 def fact_order_cancel(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Lines of orders cancelled while unpaid, within the retention window."""
-    changes = shop_changes(read_table(spark, root, "topic_db"), database, ORDER_TABLES)
+    changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database, ORDER_TABLES))
     return cancel_facts(changes, order_line_facts(changes))
 
 
@@ -220,8 +221,8 @@ def payment_facts(changes: DataFrame, lines: DataFrame, names: DataFrame,
 def fact_payment_success(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
                          window_ms: tuple[int, int] = PAYMENT_WINDOW_MS) -> DataFrame:
     """Lines of successfully paid orders with the payment method decoded."""
-    changes = shop_changes(read_table(spark, root, "topic_db"), database,
-                           ORDER_TABLES + ["payment_info"])
+    changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database,
+                                        ORDER_TABLES + ["payment_info"]))
     names = code_names(read_table(spark, root, "base_dic"))
     return payment_facts(changes, order_line_facts(changes), names, window_ms)
 
@@ -258,7 +259,8 @@ def refund_facts(changes: DataFrame, names: DataFrame, retention_ms: int = REFUN
 
 def fact_order_refund(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Refund requests with the order's province and the refund type and reason decoded."""
-    changes = shop_changes(read_table(spark, root, "topic_db"), database, ["order_refund_info", "order_info"])
+    changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database,
+                                        ["order_refund_info", "order_info"]))
     return refund_facts(changes, code_names(read_table(spark, root, "base_dic")))
 
 
@@ -291,6 +293,6 @@ def refund_payment_facts(changes: DataFrame, names: DataFrame) -> DataFrame:
 
 def fact_refund_payment(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Refunds paid out, confirmed by three status changes."""
-    changes = shop_changes(read_table(spark, root, "topic_db"), database,
-                           ["refund_payment", "order_refund_info", "order_info"])
+    changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database,
+                                        ["refund_payment", "order_refund_info", "order_info"]))
     return refund_payment_facts(changes, code_names(read_table(spark, root, "base_dic")))

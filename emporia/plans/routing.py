@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.sources.changes import distinct_messages, parse_changes
-from emporia.sources.feeds import read_table
+from emporia.sources.feeds import read_feed, read_table
 from emporia.sources.rules import (FACT_RULE_FIELDS, current_rules, keep_columns, parse_rule_changes,
                                    rule_at, rule_versions)
 
@@ -47,5 +47,5 @@ def route_facts(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
 
 def fact_routing(spark: SparkSession, root: str) -> DataFrame:
     """Simple facts routed by the live fact rules, pruned to each rule's columns."""
-    changes = parse_changes(distinct_messages(read_table(spark, root, "topic_db")))
+    changes = parse_changes(distinct_messages(read_feed(spark, root, "topic_db")))
     return route_facts(changes, fact_rule_changes(spark, root))

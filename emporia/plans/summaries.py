@@ -15,8 +15,9 @@ from emporia.functions.calendar import local_date
 from emporia.functions.numbers import SUM_MONEY
 from emporia.plans import facts, traffic
 from emporia.plans.dimensions import dim_maintenance, dimension_cells, enrich_lines
+from emporia.session import materialized
 from emporia.sources.changes import shop_changes
-from emporia.sources.feeds import read_table
+from emporia.sources.feeds import read_feed
 from emporia.sources.logs import clean_logs
 
 TOP_SKUS = 10
@@ -27,7 +28,7 @@ _SPACE = r"(?U)[\s\x{1c}-\x{1f}]"
 def page_views(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE, repaired: bool = True) -> DataFrame:
     """Page view records with ``view_date``.  Without ``repaired`` the
     visitor-flag join is skipped (for summaries that do not read it)."""
-    logs = clean_logs(read_table(spark, root, "topic_log"))
+    logs = clean_logs(read_feed(spark, root, "topic_log"))
     if repaired:
         logs = traffic.with_repaired_flag(logs, zone)
     else:
@@ -135,7 +136,7 @@ def dws_order_users(spark: SparkSession, root: str, database: str = DEFAULT_DATA
 
 
 def _enriched_lines(spark: SparkSession, root: str, database: str, zone: str) -> DataFrame:
-    changes = shop_changes(read_table(spark, root, "topic_db"), database, facts.ORDER_TABLES)
+    changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database, facts.ORDER_TABLES))
     lines = facts.order_line_facts(changes).withColumnRenamed("sku_name", "line_sku_name")
     enriched = enrich_lines(lines, dim_maintenance(spark, root, database))
     return _dated(enriched, "order_date", zone)

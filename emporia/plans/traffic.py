@@ -15,7 +15,8 @@ from emporia import DEFAULT_ZONE
 from emporia.functions.calendar import DATE, DATE_KEY, DATETIME, local_text, prev_day
 from emporia.functions.numbers import int_value
 from emporia.operators.visitor import repair_visitor_flag
-from emporia.sources.feeds import read_table
+from emporia.session import materialized
+from emporia.sources.feeds import read_feed
 from emporia.sources.logs import clean_logs
 
 LOG_TYPES = ["page", "start", "err", "display", "action"]
@@ -28,7 +29,7 @@ def _common(name: str):
 def with_repaired_flag(logs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Clean logs plus ``mid``, ``is_new_raw`` and the repaired ``is_new``."""
     logs = logs.withColumn("mid", _common("mid")).withColumn("is_new_raw", _common("is_new"))
-    return repair_visitor_flag(logs, zone)
+    return repair_visitor_flag(materialized(logs), zone)
 
 
 def page_logs(logs: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def split_records(logs: DataFrame) -> DataFrame:
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
-    return clean_logs(read_table(spark, root, "topic_log"))
+    return clean_logs(read_feed(spark, root, "topic_log"))
 
 
 def visitor_flag_repair(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "emporia", shuffle_partitions: int = 8,
@@ -53,3 +53,23 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and share it between the branches of one job.
+
+    Jobs that join several slices of the same parsed feed would otherwise
+    re-scan and re-parse the feed per slice: the optimizer pushes each
+    slice's filter below the replay collapse, so the slices stop sharing one
+    exchange.  A reliable checkpoint writes ``df`` to the cluster's shared
+    checkpoint folder (it survives executor loss and cuts the lineage) and
+    every branch reads it back.  Without a checkpoint folder ``df`` is
+    returned unchanged.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        sc.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)

@@ -23,7 +23,7 @@ from emporia.plans.dimensions import (cell_partials, dimension_candidates, dimen
                                       route_dimension_changes, table_resets)
 from emporia.sources.changes import parse_changes
 from emporia.sources.rules import DIM_RULE_FIELDS, parse_rule_changes
-from emporia.streaming.batches import batch_path, read_batches, write_batch
+from emporia.streaming.batches import read_batches, write_batch
 from emporia.streaming.dedup import first_copies
 
 RULE_FEED_SCHEMA = "seq long, value string"
