@@ -14,6 +14,8 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from emporia.session import ship_by_value
+
 
 def map_with_lifecycle(df: DataFrame, setup: Callable[[], Any], fn: Callable[[Any, pd.DataFrame], pd.DataFrame],
                        teardown: Callable[[Any], None], schema: str | None = None) -> DataFrame:
@@ -26,3 +28,6 @@ def map_with_lifecycle(df: DataFrame, setup: Callable[[], Any], fn: Callable[[An
             teardown(resource)
 
     return df.mapInPandas(run, schema or df.schema)
+
+
+ship_by_value(__name__)

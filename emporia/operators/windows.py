@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporia.session import ship_by_value
+
 
 def window_start_ms(ts_ms: Column, width_ms: int) -> Column:
     return ts_ms - F.pmod(ts_ms, F.lit(width_ms))
@@ -55,3 +57,6 @@ def window_apply(df: DataFrame, key: str, ts: str, width_ms: int,
     """
     w = with_window(df, ts, width_ms).drop("__ws")
     return w.groupBy(key, "window_start", "window_end").applyInPandas(fn, schema)
+
+
+ship_by_value(__name__)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emporia.operators.running import running_totals
 from emporia.operators.tasks import map_with_lifecycle
 from emporia.operators.windows import window_reduce_all, window_sums
+from emporia.session import ship_by_value
 from emporia.sources.feeds import read_feed
 from emporia.sources.text import readings, tokens
 
@@ -125,3 +126,6 @@ def _identity(resource, batch: pd.DataFrame) -> pd.DataFrame:
 def map_with_setup(spark: SparkSession, root: str) -> DataFrame:
     """Readings passed through a function with per-task set-up and tear-down."""
     return map_with_lifecycle(_readings(spark, root), setup=dict, fn=_identity, teardown=lambda r: r.clear())
+
+
+ship_by_value(__name__)

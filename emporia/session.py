@@ -73,3 +73,17 @@ def materialized(df: DataFrame) -> DataFrame:
             return df
         sc.setCheckpointDir(configured)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value.
+
+    Functions that run in Python workers (grouped-map and stateful pandas
+    functions) are otherwise pickled by reference, which requires this
+    package to be installed on every executor.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
