@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from emporia import DEFAULT_DATABASE, DEFAULT_ZONE
 from emporia.functions.calendar import DATETIME, day_of_text, local_text
-from emporia.functions.numbers import MONEY, int_value, money
+from emporia.functions.numbers import MONEY, int_value, money, numeric_delta
 from emporia.operators.joins import interval_join
 from emporia.sources.changes import inserts, shop_changes, transitions
 from emporia.sources.dictionary import code_names, decode
@@ -57,7 +57,7 @@ def cart_add_facts(changes: DataFrame) -> DataFrame:
     old = int_value(old_text, "bigint")
     is_insert = F.col("type") == "insert"
     is_increase = (F.col("type") == "update") & old_text.isNotNull() & (new > old)
-    sku_num = F.when(is_insert, new).when(is_increase, new - old).try_cast("int")
+    sku_num = F.when(is_insert | is_increase, numeric_delta(is_insert, new, old)).try_cast("int")
     return (cart.where(is_insert | is_increase)
             .select("seq",
                     F.col("data").getItem("id").alias("id"),

@@ -82,3 +82,20 @@ def read_kafka_feed(spark: SparkSession, servers: str, topic: str, stream: bool
         F.col("timestamp").alias("kafka_ts"),
         F.coalesce(F.col("value").cast("string"), F.lit("")).alias("value"),
     )
+
+
+def read_text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Text files as ``(line)`` rows, as a batch or as a stream of new files."""
+    reader = spark.readStream if stream else spark.read
+    return reader.text(path).withColumnRenamed("value", "line")
+
+
+def parse_fact_topic(feed: DataFrame, schema: StructType | str) -> DataFrame:
+    """Rows of an upstream fact topic read by field name.
+
+    Fields absent from a message are NULL; tombstones (NULL values, as an
+    upsert topic emits for deletes) are dropped.
+    """
+    parsed = feed.where(F.col("value").isNotNull()).select(
+        "*", F.from_json("value", schema, {"mode": "PERMISSIVE"}).alias("__f"))
+    return parsed.where(F.col("__f").isNotNull()).select("__f.*")

@@ -256,3 +256,21 @@ def test_partition_by_value_places_rows(spark):
 def test_change_feed_dedup_counts(spark):
     raw = feed(spark, [(1, "x"), (5, "x"), (3, "y"), (4, None)])
     assert rows(feed_jobs.message_copies(raw)) == [(1, 5, 2, "x"), (3, 3, 1, "y")]
+
+
+def test_upsert_topic_compacts_and_deletes(spark):
+    from emporia.sinks.topics import compact, upsert_records
+    df = spark.createDataFrame([(1, "a", 1), (2, "a", 2), (3, "b", 5)], "seq long, id string, v int")
+    recs = upsert_records(df, ["id"]).unionByName(
+        spark.createDataFrame([('{"id":"b"}', None, 0)], "key string, value string, seq long"))
+    got = {r.key: r.value for r in compact(recs).collect()}
+    assert got == {'{"id":"a"}': '{"seq":2,"id":"a","v":2}', '{"id":"b"}': '{"seq":3,"id":"b","v":5}'}
+    tomb = spark.createDataFrame([('{"id":"a"}', None, 9)], "key string, value string, seq long")
+    assert {r.key for r in compact(recs.unionByName(tomb)).collect()} == {'{"id":"b"}'}
+
+
+def test_fact_topic_reads_by_field_name(spark):
+    from emporia.sources.feeds import parse_fact_topic
+    raw = feed(spark, [(1, {"id": "1", "extra": 2}), (2, None), (3, {"order_id": "9"})])
+    got = rows(parse_fact_topic(raw, "id string, order_id string"))
+    assert got == [("1", None), (None, "9")]
