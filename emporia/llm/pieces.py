@@ -242,7 +242,7 @@ def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_words: int
             out = []
             for text, rare in zip(texts, rares):
                 found = split.findall(marked(text))
-                if new := list(set(found) - held.keys()):
+                if new := [w for w in set(found) if w not in held]:
                     held.update(zip(new, table.find(new)))
                 own = {r["word"]: np.asarray(r["ids"], np.int32).tobytes() for r in rare} if rare is not None else {}
                 ids = map(held.__getitem__, found) if not own else (own.get(w) or held[w] for w in found)
