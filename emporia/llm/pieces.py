@@ -31,13 +31,15 @@ import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from emporia.llm.storage import stored, text_key
 from emporia.sources.feeds import read_table
 
 SPACE = "▁"
 CACHED_WORDS = 5_000_000
-_HELD_WORDS = 500_000
+_HELD_WORDS = 200_000
+_ROWS = 512
 #: Ways to cut a text into words, finest first: runs of letters and of other signs, or whole words.
 _CUTS = (rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[^\w{SPACE}\n]|[\d_¹²³])+|\n)|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -211,14 +213,27 @@ def _frequent(words: DataFrame, most: int) -> tuple[tuple, int]:
     return (hashes[order], np.concatenate(([0], np.cumsum(ends))), ids), 1 << power
 
 
-def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_words: int = CACHED_WORDS) -> DataFrame:
+def _spelling(vocabulary: PieceVocabulary) -> dict[int, bytes]:
+    spelled = {i: p.replace(SPACE, " ").encode() for p, i, _ in vocabulary.pieces}
+    return spelled | {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)} | {vocabulary.unknown_id: " ⁇ ".encode()}
+
+
+def _spelled(ids: np.ndarray, spelling: dict[int, bytes]) -> str:
+    return b"".join(map(spelling.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+
+
+def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_words: int = CACHED_WORDS,
+            decoded_as: str | None = None) -> DataFrame:
     """``documents`` with the piece ids of ``text`` in ``piece_ids``, for texts of any length.
 
-    NULL and empty texts have no pieces.  A column named ``piece_ids`` is replaced.
+    NULL and empty texts have no pieces.  With ``decoded_as``, a column of that
+    name holds the text that the ids stand for.  Columns of these names are
+    replaced.
     """
     words = stored(segmented(word_counts(documents, vocabulary), vocabulary), "words")
     arrays, least = _frequent(words, cached_words)
     shared, cut = documents.sparkSession.sparkContext.broadcast(arrays), vocabulary.cut
+    spelling = _spelling(vocabulary) if decoded_as else {}
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, split = WordTable(*shared.value), re.compile(cut)
@@ -228,42 +243,46 @@ def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_words: int
                 if rare := [w for w, ids in zip(found, table.find(found)) if ids is None]:
                     yield pa.RecordBatch.from_pydict({"text_key": [key] * len(rare), "word": rare})
 
-    rows = documents.select(F.struct("*").alias("row"), "text", F.lit(None).cast("array<struct<word:string,ids:array<int>>>").alias("rare"))
+    kept = [c for c in documents.columns if c not in ("piece_ids", decoded_as)]
+    rows = documents.select(F.struct(*kept).alias("row"), "text", F.lit(None).cast("array<struct<word:string,ids:array<int>>>").alias("rare"))
     if least > 1:
         rare = (documents.select("text", text_key().alias("text_key")).mapInArrow(missing, "text_key string, word string")
                 .distinct().join(words.where(F.col("n") < least), "word")
                 .groupBy("text_key").agg(F.collect_list(F.struct("word", "ids")).alias("rare")))
-        rows = rows.select("row", "text", text_key().alias("text_key")).join(rare, "text_key", "left")
+        rows = rows.select("row", "text", text_key().alias("text_key")).join(rare, "text_key", "left").select("row", "text", "rare")
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, split, held = WordTable(*shared.value), re.compile(cut), {}
-        for texts, rares in batches:
-            out = []
-            for text, rare in zip(texts, rares):
-                found = split.findall(marked(text))
-                if new := [w for w in set(found) if w not in held]:
-                    held.update(zip(new, table.find(new)))
-                own = {r["word"]: np.asarray(r["ids"], np.int32).tobytes() for r in rare} if rare is not None else {}
-                ids = map(held.__getitem__, found) if not own else (own.get(w) or held[w] for w in found)
-                out.append(np.frombuffer(b"".join(ids), np.int32))
-                if len(held) > _HELD_WORDS:
-                    held.clear()
-            yield pd.Series(out, dtype=object)
-
-    found = rows.select("row", encode("text", "rare").alias("piece_ids"))
-    return found.select(*(F.col("row").getField(c).alias(c) for c in documents.columns if c != "piece_ids"), "piece_ids")
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ROWS):
+                part, out = batch.slice(at, _ROWS), []
+                for text, rare in zip(part["text"].to_pylist(), part["rare"].to_pylist()):
+                    found = split.findall(marked(text))
+                    if new := [w for w in set(found) if w not in held]:
+                        held.update(zip(new, table.find(new)))
+                    own = {r["word"]: np.asarray(r["ids"], np.int32).tobytes() for r in rare or ()}
+                    ids = map(held.__getitem__, found) if not own else (own.get(w) or held[w] for w in found)
+                    out.append(np.frombuffer(b"".join(ids), np.int32))
+                    if len(held) > _HELD_WORDS:
+                        held.clear()
+                ends = np.cumsum([0, *map(len, out)], dtype=np.int32)
+                columns = [*part["row"].flatten(), pa.ListArray.from_arrays(ends, np.concatenate(out))]
+                if decoded_as:
+                    columns.append(pa.array([_spelled(ids, spelling) for ids in out], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    schema = StructType([*(documents.schema[c] for c in kept), StructField("piece_ids", ArrayType(IntegerType())),
+                         *([StructField(decoded_as, StringType())] if decoded_as else [])])
+    return rows.mapInArrow(encode, schema)
 
 
 def decoded(piece_ids: str | Column, vocabulary: PieceVocabulary) -> Column:
     """The text that piece ids stand for; unknown pieces become U+2047, broken bytes U+FFFD."""
-    spelled = {i: p.replace(SPACE, " ").encode() for p, i, _ in vocabulary.pieces}
-    spelled |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)} | {vocabulary.unknown_id: " ⁇ ".encode()}
+    spelling = _spelling(vocabulary)
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if x is None else b"".join(map(spelled.__getitem__, x.tolist())).decode("utf-8", "replace")[1:]
-                          for x in ids], dtype=object)
+        return pd.Series([None if x is None else _spelled(x, spelling) for x in ids], dtype=object)
 
     return decode(piece_ids)
 
@@ -276,6 +295,5 @@ def vocabulary_path(name: str = "piece_bpe_32k.model") -> str:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """``(doc_id, n_pieces, piece_ids, decoded)`` for the landed ``documents``."""
     vocabulary = PieceVocabulary.load(vocabulary_path())
-    rows = encoded(read_table(spark, root, "documents").select("doc_id", "text"), vocabulary)
-    return rows.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
-                       decoded("piece_ids", vocabulary).alias("decoded"))
+    rows = encoded(read_table(spark, root, "documents").select("doc_id", "text"), vocabulary, decoded_as="decoded")
+    return rows.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")

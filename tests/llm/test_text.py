@@ -41,11 +41,12 @@ def test_pieces_equal_the_library(spark):
              "The quick brown fox jumps, again and again: over_the lazy dog's (tail)."]
     documents = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
     for cached in (pieces.CACHED_WORDS, 3):  # with 3, most words take the join
-        got = pieces.encoded(documents, vocabulary, cached).withColumn("back", pieces.decoded("piece_ids", vocabulary)).collect()
+        got = (pieces.encoded(documents, vocabulary, cached, decoded_as="spelled")
+               .withColumn("back", pieces.decoded("piece_ids", vocabulary)).collect())
         assert len(got) == len(texts)
         for row in got:
             assert row.piece_ids == library.encode(row.text or "")
-            assert row.back == (row.text or "")
+            assert row.back == row.spelled == (row.text or "")
     assert pieces.encoded(documents.limit(0), vocabulary).count() == 0
 
 
