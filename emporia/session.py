@@ -8,6 +8,7 @@ broadcast conversion from measured sizes), UTC session time and no web UI.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +41,13 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that must write state - streaming progress, replay-safe tables - put
     it there, because every executor can reach it and it outlives executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach; "
-            "stateful and replay-safe jobs keep their progress there")
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        # Everything runs in this process, so a folder of this machine is shared.
+        path = tempfile.mkdtemp(prefix="emporia-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -63,15 +64,11 @@ def materialized(df: DataFrame) -> DataFrame:
     slice's filter below the replay collapse, so the slices stop sharing one
     exchange.  A reliable checkpoint writes ``df`` to the cluster's shared
     checkpoint folder (it survives executor loss and cuts the lineage) and
-    every branch reads it back.  Without a checkpoint folder ``df`` is
-    returned unchanged.
+    every branch reads it back.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            return df
-        sc.setCheckpointDir(configured)
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
 
 

@@ -2,66 +2,50 @@
 
 Two queries feed the dimension storage:
 
-* the rule stream lands rule changes per micro-batch (replay-safe);
-* the change stream collapses replays, keeps dimension candidates, routes
-  each micro-batch by the rules landed so far and lands its cell and delete
-  partials under ``batch_id=<n>``.
+* the rule stream lands rule changes per micro-batch;
+* the change stream collapses replays and lands the dimension candidates.
 
-The live dimension view merges all partials and applies each table's
-lifecycle at read time.  Partials are "latest by position", so merging is
-idempotent: a batch applied twice, or replayed after a failed write, leaves
-the view unchanged, and rule edits take effect without a restart.
+The live view routes all landed changes by all landed rules, so a rule that
+arrives after the changes it applies to still routes them, and rule edits take
+effect without a restart.  A change counts by its position in the feed: a batch
+applied twice, or replayed after a failed write, leaves the view unchanged.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emporia import DEFAULT_DATABASE
-from emporia.plans.dimensions import (cell_partials, dimension_candidates, dimension_view, merge_partials,
-                                      route_dimension_changes, table_resets)
+from emporia.plans.dimensions import dimension_candidates, dimension_rows
 from emporia.sources.changes import parse_changes
 from emporia.sources.rules import DIM_RULE_FIELDS, parse_rule_changes
 from emporia.streaming.batches import read_batches, write_batch
 from emporia.streaming.dedup import first_copies
 
 RULE_FEED_SCHEMA = "seq long, value string"
-CELL_SCHEMA = "sink_table string, row_key string, k string, v string, at struct<ts:bigint,seq:bigint>"
-DELETE_SCHEMA = "sink_table string, row_key string, deleted_at struct<ts:bigint,seq:bigint>"
+CHANGE_SCHEMA = "seq long, database string, table string, type string, ts long, data map<string,string>"
 
 
 class DimensionStore:
-    """Dimension storage under one folder: ``rules/``, ``cells/``, ``deletes/``."""
+    """Dimension storage under one folder: ``rules/`` and ``changes/``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE):
         self.spark, self.root, self.database = spark, root.rstrip("/"), database
-
-    @property
-    def rules_path(self) -> str:
-        return f"{self.root}/rules"
-
-    def rule_changes(self) -> DataFrame:
-        try:
-            raw = read_batches(self.spark, self.rules_path, RULE_FEED_SCHEMA)
-        except Exception:
-            raw = self.spark.createDataFrame([], RULE_FEED_SCHEMA)
-        return parse_rule_changes(raw, DIM_RULE_FIELDS)
+        # An empty first batch each: reading a store that has nothing yet is no error, and any error is a real one.
+        write_batch(spark.createDataFrame([], RULE_FEED_SCHEMA), f"{self.root}/rules", -1)
+        write_batch(spark.createDataFrame([], CHANGE_SCHEMA), f"{self.root}/changes", -1)
 
     def write_rules(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("seq", "value"), self.rules_path, batch_id)
+        write_batch(batch.select("seq", "value"), f"{self.root}/rules", batch_id)
 
     def write_changes(self, batch: DataFrame, batch_id: int) -> None:
-        routed = route_dimension_changes(dimension_candidates(batch, self.database), self.rule_changes())
-        cells, deletes = cell_partials(routed)
-        write_batch(cells, f"{self.root}/cells", batch_id)
-        write_batch(deletes, f"{self.root}/deletes", batch_id)
+        candidates = dimension_candidates(batch, self.database)
+        write_batch(candidates.select("seq", "database", "table", "type", "ts", "data"), f"{self.root}/changes", batch_id)
 
     def view(self) -> DataFrame:
-        cells = read_batches(self.spark, f"{self.root}/cells", CELL_SCHEMA)
-        deletes = read_batches(self.spark, f"{self.root}/deletes", DELETE_SCHEMA)
-        cells, deletes = merge_partials(cells, deletes)
-        return dimension_view(cells, deletes, table_resets(self.rule_changes()))
+        """Every live dimension row of what has landed so far: ``(sink_table, row_key, cells)``."""
+        rules = parse_rule_changes(read_batches(self.spark, f"{self.root}/rules", RULE_FEED_SCHEMA), DIM_RULE_FIELDS)
+        return dimension_rows(read_batches(self.spark, f"{self.root}/changes", CHANGE_SCHEMA), rules, self.database)
 
 
 def change_stream(feed: DataFrame) -> DataFrame:
