@@ -40,8 +40,8 @@ SPACE = "▁"
 CACHED_WORDS = 5_000_000
 _HELD_WORDS = 200_000
 _ROWS = 512
-#: Ways to cut a text into words, finest first: runs of letters and of other signs, or whole words.
-_CUTS = (rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[^\w{SPACE}\n]|[\d_¹²³])+|\n)|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Ways to cut a text into words, finest first: runs of letters and digits or of other signs, or whole words.
+_CUTS = (rf"{SPACE}*(?:[^\W²]+|(?:[^\w{SPACE}\n]|²)+|\n)|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 @dataclass(frozen=True)
@@ -222,6 +222,29 @@ def _spelled(ids: np.ndarray, spelling: dict[int, bytes]) -> str:
     return b"".join(map(spelling.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def _flat_spelling(vocabulary: PieceVocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all pieces in one array, with each id's place and length."""
+    spelled = _spelling(vocabulary)
+    size = np.zeros(max(spelled) + 1, np.int64)
+    size[list(spelled)] = [len(x) for x in spelled.values()]
+    flat = np.frombuffer(b"".join(spelled[i] for i in sorted(spelled)), np.uint8)
+    return flat, np.cumsum(size) - size, size
+
+
+def _spelled_texts(ids: np.ndarray, ends: np.ndarray, flat: np.ndarray, place: np.ndarray, size: np.ndarray) -> pa.Array:
+    """The texts of many documents at once; document ``i`` has the ids from ``ends[i]`` to ``ends[i + 1]``.
+
+    The ids must come from whole texts, so that single bytes add up to characters.
+    """
+    until = np.concatenate(([0], np.cumsum(size[ids])))
+    spelled = flat[np.arange(until[-1]) + np.repeat(place[ids] - until[:-1], size[ids])]
+    # The leading space is the vocabulary's own.
+    used = ends[1:] > ends[:-1]
+    spelled = np.delete(spelled, until[ends[:-1][used]])
+    offsets = (until[ends] - np.concatenate(([0], np.cumsum(used)))).astype(np.int32)
+    return pa.StringArray.from_buffers(len(used), pa.py_buffer(offsets), pa.py_buffer(spelled))
+
+
 def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_words: int = CACHED_WORDS,
             decoded_as: str | None = None) -> DataFrame:
     """``documents`` with the piece ids of ``text`` in ``piece_ids``, for texts of any length.
@@ -233,7 +256,7 @@ def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_words: int
     words = stored(segmented(word_counts(documents, vocabulary), vocabulary), "words")
     arrays, least = _frequent(words, cached_words)
     shared, cut = documents.sparkSession.sparkContext.broadcast(arrays), vocabulary.cut
-    spelling = _spelling(vocabulary) if decoded_as else {}
+    spelling = _flat_spelling(vocabulary)
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, split = WordTable(*shared.value), re.compile(cut)
@@ -258,17 +281,19 @@ def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_words: int
                 part, out = batch.slice(at, _ROWS), []
                 for text, rare in zip(part["text"].to_pylist(), part["rare"].to_pylist()):
                     found = split.findall(marked(text))
-                    if new := [w for w in set(found) if w not in held]:
-                        held.update(zip(new, table.find(new)))
                     own = {r["word"]: np.asarray(r["ids"], np.int32).tobytes() for r in rare or ()}
-                    ids = map(held.__getitem__, found) if not own else (own.get(w) or held[w] for w in found)
+                    ids = list(map(held.get, found))
+                    if None in ids:
+                        new = [w for w in set(found) if held.get(w) is None]
+                        held.update(zip(new, table.find(new)))
+                        ids = [held[w] or own[w] for w in found]
                     out.append(np.frombuffer(b"".join(ids), np.int32))
                     if len(held) > _HELD_WORDS:
                         held.clear()
-                ends = np.cumsum([0, *map(len, out)], dtype=np.int32)
-                columns = [*part["row"].flatten(), pa.ListArray.from_arrays(ends, np.concatenate(out))]
+                ends, ids = np.cumsum([0, *map(len, out)], dtype=np.int32), np.concatenate(out)
+                columns = [*part["row"].flatten(), pa.ListArray.from_arrays(ends, ids)]
                 if decoded_as:
-                    columns.append(pa.array([_spelled(ids, spelling) for ids in out], pa.string()))
+                    columns.append(_spelled_texts(ids, ends, *spelling))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     schema = StructType([*(documents.schema[c] for c in kept), StructField("piece_ids", ArrayType(IntegerType())),
