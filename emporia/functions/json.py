@@ -52,6 +52,16 @@ def parse_object(df: DataFrame, text: str, schema: StructType, out: str) -> Data
     return df.withColumn(out, F.when(ok, typed).when(loose_ok, fixed)).drop(tmp)
 
 
+#: What comes before a number with a fraction or exponent (strings, whole numbers, marks), and that number.
+_DECIMAL = (r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\-0-9]++|-?[0-9]++(?![.eE]))*+)'
+            r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+)(?![0-9.eE+\-])')
+
+
+def exact_decimals(text: Column) -> Column:
+    """JSON text with every decimal number as a string, so that readers keep ``20.00`` as written."""
+    return F.regexp_replace(text, _DECIMAL, '$1"$2"')
+
+
 def text_reason(text: Column, is_object: Column) -> Column:
     """Why a message is not a JSON object: null, empty, malformed or not_object."""
     return (F.when(text.isNull(), F.lit("null"))

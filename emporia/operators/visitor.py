@@ -34,9 +34,9 @@ def repaired_flag(is_new: Column, day: Column, first_day: Column) -> Column:
     return F.when((is_new == "1") & (day != first_day), F.lit("0")).otherwise(is_new)
 
 
-def repair_visitor_flag(logs: DataFrame, zone: str) -> DataFrame:
-    """Add ``is_new`` (repaired) to logs carrying ``seq, mid, ts, is_new_raw``."""
-    joined = logs.join(first_days(logs, zone), "mid", "left")
+def repair_visitor_flag(logs: DataFrame, zone: str, arrivals: DataFrame) -> DataFrame:
+    """Add ``is_new`` (repaired) to logs carrying ``seq, mid, ts, is_new_raw``; ``arrivals`` give the first days."""
+    joined = logs.join(first_days(arrivals, zone), "mid", "left")
     return joined.withColumn(
         "is_new", repaired_flag(F.col("is_new_raw"), local_date(F.col("ts"), zone), F.col("first_day"))
     ).drop("first_day")

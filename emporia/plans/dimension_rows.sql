@@ -27,7 +27,9 @@ WITH rc AS (
            max(CASE WHEN op IN ('u', 'd') THEN ts_ms END) AS reset_ts
     FROM evn GROUP BY sink_table
 ), msgs AS (
-    SELECT min(seq) AS seq, value FROM topic_db WHERE value IS NOT NULL GROUP BY value
+    -- Decimal numbers are quoted, so that 20.00 is not read as 20.0.
+    SELECT min(seq) AS seq, regexp_replace(value, '("(?:[^"\\]|\\.)*"\s*:\s*)(-?[0-9]+[.eE][0-9.eE+-]*)', '\1"\2"', 'g') AS value
+    FROM topic_db WHERE value IS NOT NULL GROUP BY topic_db.value
 ), ch AS (
     SELECT seq, value::JSON AS j FROM msgs WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'
 ), c AS (

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from emporia import DEFAULT_DATABASE
 from emporia.session import materialized
-from emporia.sources.changes import distinct_messages, parse_changes
+from emporia.sinks.topics import written_to
+from emporia.sources.changes import distinct_messages, of_tables, parse_changes
 from emporia.sources.feeds import read_feed, read_table
 from emporia.sources.rules import (DIM_RULE_FIELDS, current_rules, keep_columns, parse_rule_changes,
                                    rule_at, rule_versions)
@@ -148,10 +149,15 @@ def dimension_rows(changes: DataFrame, rule_changes: DataFrame, database: str =
     return dimension_view(cells, deletes, table_resets(rule_changes))
 
 
+def _ruled_changes(spark: SparkSession, root: str, rule_changes: DataFrame) -> DataFrame:
+    """Replay-free changes of the tables that any rule names."""
+    return parse_changes(distinct_messages(of_tables(read_feed(spark, root, "topic_db"), rule_changes)))
+
+
 def dim_maintenance(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Every configured dimension table, current after the whole change feed."""
-    changes = parse_changes(distinct_messages(read_feed(spark, root, "topic_db")))
-    return dimension_rows(changes, dim_rule_changes(spark, root), database)
+    rule_changes = dim_rule_changes(spark, root)
+    return dimension_rows(_ruled_changes(spark, root, rule_changes), rule_changes, database)
 
 
 def changed_keys(changes: DataFrame, rule_changes: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -160,10 +166,11 @@ def changed_keys(changes: DataFrame, rule_changes: DataFrame, database: str = DE
     return routed.where(F.col("type").isin("update", "delete")).select("sink_table", "row_key").distinct()
 
 
+@written_to("dimension-keys-changed")
 def dim_changed_keys(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Keys of dimension rows made stale by updates and deletes, for cache eviction."""
-    changes = parse_changes(distinct_messages(read_feed(spark, root, "topic_db")))
-    return changed_keys(changes, dim_rule_changes(spark, root), database)
+    rule_changes = dim_rule_changes(spark, root)
+    return changed_keys(_ruled_changes(spark, root, rule_changes), rule_changes, database)
 
 
 def dimension_cells(dims: DataFrame, sink_table: str, cells: list[str], key_alias: str,

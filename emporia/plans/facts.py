@@ -19,6 +19,7 @@ from emporia import DEFAULT_DATABASE, DEFAULT_ZONE
 from emporia.functions.calendar import DATETIME, day_of_text, local_text
 from emporia.functions.numbers import MONEY, int_value, money, numeric_delta
 from emporia.operators.joins import interval_join
+from emporia.sinks.topics import written_to
 from emporia.sources.changes import inserts, shop_changes, transitions
 from emporia.sources.dictionary import code_names, decode
 from emporia.session import materialized
@@ -68,6 +69,7 @@ def cart_add_facts(changes: DataFrame) -> DataFrame:
             .where(F.col("sku_num").isNotNull()))
 
 
+@written_to("cart-added")
 def fact_cart_add(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Items added to carts: each cart insert and each quantity increase."""
     raw = read_feed(spark, root, "topic_db")
@@ -93,6 +95,7 @@ def comment_facts(changes: DataFrame, names: DataFrame, zone: str = DEFAULT_ZONE
                        "create_time", processing_time_text(zone, clock).alias("operate_time"), "ts")
 
 
+@written_to("product-commented")
 def fact_comment(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
                  zone: str = DEFAULT_ZONE) -> DataFrame:
     """New product comments with the rating code decoded."""
@@ -151,6 +154,7 @@ def _attached(base: DataFrame, extras: DataFrame, columns: list[str], retention_
     return matched.groupBy(F.col("line_id").alias("id")).agg(pick.alias("x")).select("id", "x.*")
 
 
+@written_to("order-lines", key=["id"])
 def fact_order_detail(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Order lines with header, promotion and coupon, keyed by line id."""
     changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database, ORDER_TABLES))
@@ -179,6 +183,7 @@ def cancel_facts(changes: DataFrame, lines: DataFrame, retention_ms: int = CANCE
         "split_coupon_amount", "split_total_amount", F.col("c_ts").alias("ts"), F.col("c_seq").alias("seq"))
 
 
+@written_to("order-lines-cancelled")
 def fact_order_cancel(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Lines of orders cancelled while unpaid, within the retention window."""
     changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database, ORDER_TABLES))
@@ -218,6 +223,7 @@ def payment_facts(changes: DataFrame, lines: DataFrame, names: DataFrame,
         F.col("p_ts").alias("ts"))
 
 
+@written_to("order-lines-paid", key=["id"])
 def fact_payment_success(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
                          window_ms: tuple[int, int] = PAYMENT_WINDOW_MS) -> DataFrame:
     """Lines of successfully paid orders with the payment method decoded."""
@@ -257,6 +263,7 @@ def refund_facts(changes: DataFrame, names: DataFrame, retention_ms: int = REFUN
         "refund_reason_txt", "refund_num", money(F.col("refund_amount")).alias("refund_amount"), "ts")
 
 
+@written_to("refunds-requested")
 def fact_order_refund(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Refund requests with the order's province and the refund type and reason decoded."""
     changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database,
@@ -291,6 +298,7 @@ def refund_payment_facts(changes: DataFrame, names: DataFrame) -> DataFrame:
         money(F.col("total_amount")).alias("refund_amount"), "ts")
 
 
+@written_to("refunds-paid")
 def fact_refund_payment(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Refunds paid out, confirmed by three status changes."""
     changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database,

@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.sources.changes import distinct_messages, parse_changes
+from emporia import DEFAULT_ZONE
+from emporia.functions.calendar import local_date
+from emporia.session import run_dir
+from emporia.sinks.topics import read_fan_out, write_fan_out
+from emporia.sources.changes import distinct_messages, of_tables, parse_changes
 from emporia.sources.feeds import read_feed, read_table
 from emporia.sources.rules import (FACT_RULE_FIELDS, current_rules, keep_columns, parse_rule_changes,
                                    rule_at, rule_versions)
@@ -28,7 +32,7 @@ def fact_rules_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_facts(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
-    """``(seq, sink_table, data)`` for changes with a live rule at their ``ts``.
+    """``(seq, ts, sink_table, data)`` for changes with a live rule at their ``ts``.
 
     Changes without a non-empty ``data`` object are dropped and counted in the
     observation ``routing_missing_data``.
@@ -41,11 +45,29 @@ def route_facts(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
     has_data = F.coalesce(F.size("data") > 0, F.lit(False))
     matched = matched.observe("routing_missing_data", F.count(F.when(~has_data, 1)).alias("dropped"))
     return matched.where(has_data).select(
-        "seq", F.col("rule.sink_table").alias("sink_table"),
+        "seq", "ts", F.col("rule.sink_table").alias("sink_table"),
         keep_columns(F.col("data"), F.col("rule.sink_columns")).alias("data"))
 
 
+def _routed(spark: SparkSession, root: str) -> DataFrame:
+    rule_changes = fact_rule_changes(spark, root)
+    # Only messages of tables with a rule reach the shuffle that drops replays.
+    messages = distinct_messages(of_tables(read_feed(spark, root, "topic_db"), rule_changes))
+    return route_facts(parse_changes(messages), rule_changes)
+
+
+def routed_fact_volume(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Rows per routed fact topic and day of the change, to watch what the rules let through."""
+    return (_routed(spark, root).groupBy("sink_table", local_date(F.col("ts"), zone).alias("event_date"))
+            .agg(F.count("*").alias("row_ct")))
+
+
 def fact_routing(spark: SparkSession, root: str) -> DataFrame:
-    """Simple facts routed by the live fact rules, pruned to each rule's columns."""
-    changes = parse_changes(distinct_messages(read_feed(spark, root, "topic_db")))
-    return route_facts(changes, fact_rule_changes(spark, root))
+    """Simple facts, each written to the topic that its live rule names and pruned to the rule's columns.
+
+    Returned as the topics' consumers read them.
+    """
+    topics = run_dir(spark, "routed-facts")
+    write_fan_out(_routed(spark, root), topics, key="seq")
+    return read_fan_out(spark, topics, "map<string,string>").select(
+        F.col("key").cast("long").alias("seq"), F.col("topic").alias("sink_table"), "data")

@@ -28,11 +28,10 @@ _SPACE = r"(?U)[\s\x{1c}-\x{1f}]"
 def page_views(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE, repaired: bool = True) -> DataFrame:
     """Page view records with ``view_date``.  Without ``repaired`` the
     visitor-flag join is skipped (for summaries that do not read it)."""
-    logs = clean_logs(read_feed(spark, root, "topic_log"))
     if repaired:
-        logs = traffic.with_repaired_flag(logs, zone)
+        logs = traffic.repaired_logs(spark, root, zone)
     else:
-        logs = logs.withColumn("is_new", F.col("common").getItem("is_new"))
+        logs = clean_logs(read_feed(spark, root, "topic_log")).withColumn("is_new", F.col("common").getItem("is_new"))
     pages = traffic.page_records(logs)
     return pages.withColumn("view_date", local_date(F.col("ts"), zone))
 

@@ -15,9 +15,9 @@ from emporia import DEFAULT_ZONE
 from emporia.functions.calendar import DATE, DATE_KEY, DATETIME, local_text, prev_day
 from emporia.functions.numbers import int_value
 from emporia.operators.visitor import repair_visitor_flag
-from emporia.session import materialized
+from emporia.sinks.topics import written_to
 from emporia.sources.feeds import read_feed
-from emporia.sources.logs import clean_logs
+from emporia.sources.logs import arrived_logs, clean_logs
 
 LOG_TYPES = ["page", "start", "err", "display", "action"]
 
@@ -26,10 +26,15 @@ def _common(name: str):
     return F.col("common").getItem(name)
 
 
-def with_repaired_flag(logs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Clean logs plus ``mid``, ``is_new_raw`` and the repaired ``is_new``."""
-    logs = logs.withColumn("mid", _common("mid")).withColumn("is_new_raw", _common("is_new"))
-    return repair_visitor_flag(materialized(logs), zone)
+def with_repaired_flag(logs: DataFrame, zone: str = DEFAULT_ZONE, arrivals: DataFrame | None = None) -> DataFrame:
+    """Clean logs plus ``mid``, ``is_new_raw`` and the repaired ``is_new``.
+
+    First days come from ``arrivals``: the same logs, where replays may repeat.
+    """
+    def flagged(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("mid", _common("mid")).withColumn("is_new_raw", _common("is_new"))
+
+    return repair_visitor_flag(flagged(logs), zone, flagged(logs if arrivals is None else arrivals))
 
 
 def page_logs(logs: DataFrame) -> DataFrame:
@@ -146,40 +151,52 @@ def _logs(spark: SparkSession, root: str) -> DataFrame:
     return clean_logs(read_feed(spark, root, "topic_log"))
 
 
+def repaired_logs(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The landed clean logs with the new-visitor flag repaired."""
+    # A replay repeats its text later, so it never changes a first day: no need to drop replays for that.
+    return with_repaired_flag(_logs(spark, root), zone, arrived_logs(read_feed(spark, root, "topic_log")))
+
+
 def visitor_flag_repair(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Every clean log with its raw and repaired new-visitor flag."""
-    logs = with_repaired_flag(_logs(spark, root), zone)
+    logs = repaired_logs(spark, root, zone)
     return logs.select("seq", "mid", "ts", "is_new_raw", "is_new")
 
 
+@written_to("page-views")
 def traffic_page_log(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Page view records: clean page logs without error, display and action parts."""
-    return page_records(with_repaired_flag(_logs(spark, root), zone))
+    return page_records(repaired_logs(spark, root, zone))
 
 
+@written_to("app-starts")
 def traffic_start_log(spark: SparkSession, root: str) -> DataFrame:
     """App start records."""
     return start_records(_logs(spark, root))
 
 
+@written_to("app-errors")
 def traffic_err_log(spark: SparkSession, root: str) -> DataFrame:
     """Error records of clean start and page logs."""
     return error_records(_logs(spark, root))
 
 
+@written_to("exposures")
 def traffic_display_log(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Exposure records: one per display element of clean page logs."""
-    return display_records(with_repaired_flag(_logs(spark, root), zone))
+    return display_records(repaired_logs(spark, root, zone))
 
 
+@written_to("user-actions")
 def traffic_action_log(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """User action records stamped with the log's time."""
-    return action_records(with_repaired_flag(_logs(spark, root), zone))
+    return action_records(repaired_logs(spark, root, zone))
 
 
+@written_to("log-records")
 def traffic_log_split(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """All five record kinds of the log split in one table."""
-    return split_records(with_repaired_flag(_logs(spark, root), zone))
+    return split_records(repaired_logs(spark, root, zone))
 
 
 def calendar_columns(logs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

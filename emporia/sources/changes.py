@@ -4,7 +4,8 @@ Each message is a JSON object ``{database, table, type, ts, xid, commit, data,
 old}``: ``data`` is the row image after the change (before, for deletes) and
 ``old`` holds the prior values of the columns an update changed.  Row images
 are kept as ``MAP<STRING,STRING>`` of each value's JSON text, so tables with
-any columns share one typed change table.
+any columns share one typed change table.  Amounts read as written: 20.00 stays
+20.00.
 
 The feed is at-least-once: a replayed message repeats the same text under a
 later ``seq``.  ``distinct_messages`` collapses replays by exact text before
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from emporia.functions.json import parse_object, text_reason
+from emporia.functions.json import exact_decimals, parse_object, text_reason
 from emporia.functions.numbers import int_value
 
 _S = StringType()
@@ -36,6 +37,13 @@ CHANGE_SCHEMA = StructType([
 CHANGE_COLUMNS = ["seq", "database", "table", "type", "ts", "data", "old", "event_time"]
 
 
+def of_tables(raw: DataFrame, tables: DataFrame) -> DataFrame:
+    """Messages whose source table is among ``tables(source_table)``."""
+    named = raw.withColumn("__table", F.get_json_object("value", "$.table"))
+    wanted = tables.select(F.col("source_table").alias("__table")).distinct()
+    return named.join(wanted, "__table", "left_semi").drop("__table")
+
+
 def distinct_messages(raw: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
     """One row ``(seq, value)`` per distinct non-NULL message text, at its first ``seq``.
 
@@ -57,7 +65,7 @@ def parse_changes(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     ``kafka_ts``) are carried along.
     """
     keep = list(keep)
-    df = parse_object(raw.select("seq", "value", *keep), "value", CHANGE_SCHEMA, "c")
+    df = parse_object(raw.select("seq", exact_decimals(F.col("value")).alias("value"), *keep), "value", CHANGE_SCHEMA, "c")
     ts = int_value(F.col("c.ts"), "bigint")
     return df.where(F.col("c").isNotNull()).select(
         "seq",

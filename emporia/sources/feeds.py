@@ -30,23 +30,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A feed landed as one small file (one row group) scans as a single task,
-    and everything before the first shuffle - JSON parsing, filtering,
-    map-side aggregation - would run on one core.  Large inputs already scan
-    as many splits and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed message feed, spread over the cluster's cores if it is small."""
-    return spread(read_table(spark, root, name))
+    """A landed message feed."""
+    return read_table(spark, root, name)
 
 
 def read_feed_stream(spark: SparkSession, path: str, schema: StructType = FEED_SCHEMA,

@@ -54,6 +54,12 @@ def is_clean(logs: DataFrame):
             & F.col("common").getItem("mid").isNotNull() & F.col("ts").isNotNull())
 
 
+def arrived_logs(raw: DataFrame) -> DataFrame:
+    """Logs that have a page or start object, a device and a time, replays included."""
+    logs = parse_logs(raw)
+    return logs.where(is_clean(logs))
+
+
 def clean_logs(raw: DataFrame) -> DataFrame:
     """Replay-free logs that have a page or start object, a device and a time.
 

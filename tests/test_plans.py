@@ -6,6 +6,11 @@ import pytest
 from emporia.plans import demos, dimensions, facts, feed, summaries, traffic
 
 
+def before_writing(job):
+    """The job without the write of its topic, whose plan is what the tests look at."""
+    return getattr(job, "__wrapped__", job)
+
+
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -15,18 +20,18 @@ def plan(df):
                                  traffic.traffic_log_split, summaries.dws_sku_order, summaries.top_skus_daily,
                                  demos.word_count_running, feed.order_state_latest])
 def test_no_cartesian_or_python(spark, sf001, job):
-    p = plan(job(spark, sf001))
+    p = plan(before_writing(job)(spark, sf001))
     for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
                 "FlatMapGroupsInPandas"]:
         assert bad not in p, bad
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    p = plan(facts.fact_cart_add(spark, sf001))
+    p = plan(before_writing(facts.fact_cart_add)(spark, sf001))
     assert "ReadSchema: struct<seq:bigint,value:string>" in p
 
 
 def test_dictionary_lookup_is_broadcast(spark, sf001):
-    df = facts.fact_comment(spark, sf001)
+    df = before_writing(facts.fact_comment)(spark, sf001)
     df.collect()
     assert "BroadcastHashJoin" in plan(df)
