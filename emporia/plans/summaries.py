@@ -237,3 +237,33 @@ def approx_payment_quantiles(spark: SparkSession, root: str, database: str = DEF
     """Approximate daily median and 95th percentile of paid line amounts."""
     rows = _dated(facts.fact_payment_success(spark, root, database), "pay_date", zone)
     return payment_quantiles(rows)
+
+
+def retention_cohorts(users: DataFrame, views: DataFrame) -> DataFrame:
+    """Of the users registered on a date, how many view pages on each date from then on.
+
+    ``users(id, register_date)`` count on their earliest date; ``views(uid,
+    view_date)`` may repeat.  Every date with a page view has a row, also if no
+    one of the cohort came.
+    """
+    joined = (users.where(F.col("id").isNotNull() & F.col("register_date").isNotNull())
+              .groupBy("id").agg(F.min("register_date").alias("register_date")))
+    visits = views.select(F.col("uid").alias("id"), "view_date").distinct()
+    active = (joined.join(visits, "id").where(F.col("view_date") >= F.col("register_date"))
+              .groupBy("register_date", "view_date").agg(F.count("*").alias("active_ct")))
+    days = views.where(F.col("view_date").isNotNull()).select("view_date").distinct()
+    last = days.agg(F.max("view_date")).first()[0]
+    following = F.sequence(F.to_date("register_date"), F.to_date(F.lit(last))).cast("array<string>")
+    cohorts = (joined.groupBy("register_date").agg(F.count("*").alias("register_ct")).where(F.col("register_date") <= F.lit(last))
+               .withColumn("view_date", F.explode(following)))
+    return (cohorts.join(days, "view_date").join(active, ["register_date", "view_date"], "left")
+            .select("register_date", "view_date", "register_ct", F.coalesce("active_ct", F.lit(0)).alias("active_ct")))
+
+
+def user_retention_cohorts(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
+                           zone: str = DEFAULT_ZONE) -> DataFrame:
+    """How many newly registered users come back on each following day."""
+    changes = shop_changes(read_feed(spark, root, "topic_db"), database, ["user_info"])
+    users = changes.where(F.col("type") == "insert").select(
+        F.col("data").getItem("id").alias("id"), local_date(F.col("ts"), zone).alias("register_date"))
+    return retention_cohorts(users, page_views(spark, root, zone, repaired=False))
