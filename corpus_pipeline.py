@@ -26,22 +26,18 @@ def in_known_language(spark: SparkSession, documents: DataFrame, root: str) -> D
 def without_repeats(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents without passages that stand earlier in the corpus; those that consist of such passages go."""
     cleaned = lines.without_repeated_passages(documents)
-    return cleaned.where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast(
+    return cleaned.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast(
         documents.schema["n_chars"].dataType))
 
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The first document of every near-duplicate group; documents without an id stay."""
-    groups = simhash.near_duplicates(documents)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*documents.columns).union(documents.where("doc_id is null"))
+    """The first document of every near-duplicate group."""
+    return simhash.without_near_duplicates(documents)
 
 
 def without_benchmarks(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents that leak no benchmark item."""
-    leaks = decontamination.leaked_items(documents, read_table(spark, root, "benchmark"))
-    return documents.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    return decontamination.without_leaks(documents, read_table(spark, root, "benchmark"))
 
 
 def encoded(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
