@@ -136,16 +136,8 @@ def _aligned(candidates: DataFrame) -> DataFrame:
     return candidates.mapInPandas(align, "text_key string, item_id string, score double")
 
 
-def leaked_items(documents: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, seed_words: int = SEED_WORDS,
-                 seed_spacing: int = SEED_SPACING) -> DataFrame:
-    """``(doc_id, item_id, score)`` for every document that holds most of an item.
-
-    ``documents(doc_id, text)`` and ``items(item_id, text)`` may hold NULLs and
-    repeated rows; equal texts are aligned once and reported for each distinct
-    ``doc_id``.  ``score`` is the aligned share of the item (1: word for word)
-    and at least ``min_score``.  Items of fewer than ``seed_words`` words are
-    too short to tell a copy from chance and are not searched.
-    """
+def _leaks(documents: DataFrame, items: DataFrame, min_score: float, seed_words: int, seed_spacing: int) -> DataFrame:
+    """``(text_key, item_id, score)`` for every distinct text that holds most of an item; ``item_id`` is text."""
     ngrams = stored(_item_ngrams(items, seed_words), "item-ngrams")
     occurrences = stored(_occurrences(documents, ngrams, seed_words), "occurrences")
     counts = occurrences.groupBy("ngram").agg(F.count("*").alias("n"))
@@ -159,12 +151,33 @@ def leaked_items(documents: DataFrame, items: DataFrame, min_score: float = MIN_
                                                     .alias("items")), "candidates")
     texts = documents.select("text", text_key().alias("text_key")).join(sought.select("text_key"), "text_key", "left_semi")
     scores = _aligned(texts.dropDuplicates(["text_key"]).join(sought, "text_key"))
-    leaks = stored(scores.where(F.col("score") >= min_score).groupBy("text_key", "item_id")
-                   .agg(F.max("score").alias("score")), "leaks")
+    return stored(scores.where(F.col("score") >= min_score).groupBy("text_key", "item_id")
+                  .agg(F.max("score").alias("score")), "leaks")
+
+
+def leaked_items(documents: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, seed_words: int = SEED_WORDS,
+                 seed_spacing: int = SEED_SPACING) -> DataFrame:
+    """``(doc_id, item_id, score)`` for every document that holds most of an item.
+
+    ``documents(doc_id, text)`` and ``items(item_id, text)`` may hold NULLs and
+    repeated rows; equal texts are aligned once and reported for each distinct
+    ``doc_id``.  ``score`` is the aligned share of the item (1: word for word)
+    and at least ``min_score``.  Items of fewer than ``seed_words`` words are
+    too short to tell a copy from chance and are not searched.
+    """
+    leaks = _leaks(documents, items, min_score, seed_words, seed_spacing)
     return (documents.select("doc_id", text_key().alias("text_key")).distinct().join(leaks, "text_key")
             .select("doc_id", F.col("item_id").cast(items.schema["item_id"].dataType).alias("item_id"), "score"))
 
 
+def without_leaks(documents: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, seed_words: int = SEED_WORDS,
+                  seed_spacing: int = SEED_SPACING) -> DataFrame:
+    """The rows of ``documents`` whose text leaks none of ``items``, judged as in ``leaked_items``."""
+    leaks = _leaks(documents, items, min_score, seed_words, seed_spacing).select("text_key").distinct()
+    rows = documents.select(F.struct("*").alias("row"), text_key().alias("text_key"))
+    return rows.join(leaks, "text_key", "left_anti").select("row.*")
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """The landed ``documents`` that leak items of the landed ``benchmark``."""
     return leaked_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

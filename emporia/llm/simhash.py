@@ -51,12 +51,12 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row of ``documents(doc_id, text)``."""
+    """``documents`` with the ``fingerprint`` of each row in place of its ``text``."""
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([text_fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return documents.select("doc_id", of("text").alias("fingerprint"))
+    return documents.select(*(c for c in documents.columns if c != "text"), of("text").alias("fingerprint"))
 
 
 def _bit_matrix(values: pd.Series) -> np.ndarray:
@@ -197,6 +197,18 @@ def links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return pairs.union(tied)
 
 
+def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``documents`` with ``fingerprint``, ``root`` and ``component_id`` in place of ``text``; ``root`` names the group."""
+    marked = stored(fingerprints(documents, shingle_words), "fingerprints")
+    marks = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = connected_components(links(marks.select("fingerprint"), max_bits))
+    placed = marks.join(roots, marks["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = stored(placed.join(names, "root").select("fingerprint", "root", "component_id"), "components")
+    return marked.join(named, "fingerprint")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``documents(doc_id, text)``.
 
@@ -206,17 +218,28 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     ``doc_id`` take part but cannot name a component; it is NULL if no row in
     it has an id.  Repeated rows stay repeated; further columns are ignored.
     """
-    marked = stored(fingerprints(documents, shingle_words), "fingerprints")
-    marks = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(links(marks.select("fingerprint"), max_bits))
-    placed = marks.join(roots, marks["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = stored(placed.join(names, "root").select("fingerprint", "component_id"), "components")
-    return marked.join(named, "fingerprint").select(
+    return _grouped(documents.select("doc_id", "text"), shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                            max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``documents`` for every group of near duplicates, with all its columns.
+
+    The row with the lowest ``doc_id`` stays; rows without an id stay only in
+    groups where none has one.  Different texts that share a ``doc_id`` are
+    different documents.
+    """
+    # An id holds no colon, so no two different documents have the same name.
+    name = F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"),
+                          F.coalesce("text", F.lit(""))).cast("binary"))
+    grouped = _grouped(documents.select("doc_id", "text", name.alias("document")), shingle_words, max_bits)
+    first = grouped.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document"))
+                                        .alias("first")).select("first.document")
+    rows = documents.select(F.struct("*").alias("row"), name.alias("document"))
+    return rows.join(first, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate groups of the landed ``documents``."""
     return near_duplicates(read_table(spark, root, "documents"))

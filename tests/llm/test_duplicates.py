@@ -67,6 +67,18 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Repeated ids, missing ids and a column named like one of the operator's own, all made up for the test."""
+    rows = [(3, "same words in here", "a"), (1, "Same  words in HERE", "b"), (None, "same words in here", "c"), (9, None, "d"),
+            (8, "", "e"), (1, "another text under a used id", "f"), (None, "nobody else says this", "g"),
+            (None, "nobody else says this", "g"), (5, "told once and only once", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, document string")
+    got = simhash.without_near_duplicates(documents)
+    assert got.columns == documents.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted((rows[i] for i in (1, 4, 5, 6, 8)), key=repr)
+    assert simhash.without_near_duplicates(documents.limit(0)).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -158,4 +170,6 @@ def test_leaks_are_found_in_edited_copies(spark):
         documents, spark.createDataFrame(items, "item_id long, text string")).collect()}
     assert set(got) == {(1, 7), (2, 7), (None, 7)}
     assert got[1, 7] == got[None, 7] == 1 and 0.5 < got[2, 7] < 1
+    kept = decontamination.without_leaks(documents, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted((rows[i] for i in (2, 3, 4, 5)), key=repr)
     assert decontamination.leaked_items(documents.limit(0), spark.createDataFrame(items, "item_id long, text string")).count() == 0
