@@ -1,6 +1,7 @@
 """Encoding of documents into the pieces of a SentencePiece vocabulary, and back.
 
-Texts repeat their words, so each distinct word is segmented once.  A word's
+Texts repeat their words, so each distinct word is segmented once.  Words end
+at spaces and wherever no piece holds the two signs that meet.  A word's
 lattice is relational: its substrings up to the longest piece are joined to the
 piece table, and the matches are grouped by word.  A fold over them picks the
 segmentation:
@@ -20,7 +21,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -40,8 +41,8 @@ SPACE = "▁"
 CACHED_WORDS = 5_000_000
 _HELD_WORDS = 200_000
 _ROWS = 512
-#: Ways to cut a text into words, finest first: runs of letters and digits or of other signs, or whole words.
-_CUTS = (rf"{SPACE}*(?:[^\W²]+|(?:[^\w{SPACE}\n]|²)+|\n)|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: What stands between spaces, with the spaces before it.
+_SPACED = rf"{SPACE}*[^{SPACE}]+|{SPACE}+"
 
 
 @dataclass(frozen=True)
@@ -65,10 +66,15 @@ class PieceVocabulary:
         return cls(pieces, [named[f"<0x{b:02X}>"] for b in range(256)] if named else [], model.unk_id(),
                    all(s == int(s) for _, _, s in pieces))
 
-    @property
-    def cut(self) -> str:
-        """The finest cut that no piece spans, so that words can be segmented one by one."""
-        return next(c for c in _CUTS if c == _CUTS[-1] or all(re.fullmatch(c, p) for p, _, _ in self.pieces))
+    def splitter(self) -> Callable[[str], list[str]]:
+        """A function that cuts a run without inner spaces into words, which no piece spans."""
+        joined = {pair for p, _, _ in self.pieces for pair in zip(p, p[1:])}
+
+        def split(run: str) -> list[str]:
+            ends = [i for i, pair in enumerate(zip(run, run[1:]), 1) if pair not in joined]
+            return [run[a:b] for a, b in zip([0, *ends], [*ends, len(run)])] if ends else [run]
+
+        return split
 
 
 def marked(text: str | None) -> str:
@@ -78,18 +84,25 @@ def marked(text: str | None) -> str:
 
 def word_counts(documents: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """``(word, n)`` over all texts."""
-    cut = vocabulary.cut
+    split = vocabulary.splitter()
+
+    def totals_of(runs: Counter) -> pa.RecordBatch:
+        words = Counter()
+        for run, n in runs.items():
+            for word in split(run):
+                words[word] += n
+        return pa.RecordBatch.from_pydict({"word": list(words), "n": list(words.values())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, found = re.compile(cut), Counter()
+        spaced, runs = re.compile(_SPACED), Counter()
         for batch in batches:
             for text in batch["text"].to_pylist():
-                found.update(words.findall(marked(text)))
-                if len(found) > _HELD_WORDS:
-                    yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())})
-                    found.clear()
-        if found:
-            yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())})
+                runs.update(spaced.findall(marked(text)))
+                if len(runs) > _HELD_WORDS:
+                    yield totals_of(runs)
+                    runs.clear()
+        if runs:
+            yield totals_of(runs)
 
     totals = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # A lattice is many times larger than its word, so words are spread over all partitions however small they are.
@@ -255,43 +268,47 @@ def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_words: int
     """
     words = stored(segmented(word_counts(documents, vocabulary), vocabulary), "words")
     arrays, least = _frequent(words, cached_words)
-    shared, cut = documents.sparkSession.sparkContext.broadcast(arrays), vocabulary.cut
+    shared, split = documents.sparkSession.sparkContext.broadcast(arrays), vocabulary.splitter()
     spelling = _flat_spelling(vocabulary)
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, split = WordTable(*shared.value), re.compile(cut)
+        table, spaced = WordTable(*shared.value), re.compile(_SPACED)
         for batch in batches:
             for key, text in zip(batch["text_key"].to_pylist(), batch["text"].to_pylist()):
-                found = list(set(split.findall(marked(text))))
+                found = list({word for run in set(spaced.findall(marked(text))) for word in split(run)})
                 if rare := [w for w, ids in zip(found, table.find(found)) if ids is None]:
                     yield pa.RecordBatch.from_pydict({"text_key": [key] * len(rare), "word": rare})
 
     kept = [c for c in documents.columns if c not in ("piece_ids", decoded_as)]
-    rows = documents.select(F.struct(*kept).alias("row"), "text", F.lit(None).cast("array<struct<word:string,ids:array<int>>>").alias("rare"))
+    sent = kept if "text" in kept else [*kept, "text"]
+    rows = documents.select(F.struct(*sent).alias("row"), F.lit(None).cast("array<struct<word:string,ids:array<int>>>").alias("rare"))
     if least > 1:
         rare = (documents.select("text", text_key().alias("text_key")).mapInArrow(missing, "text_key string, word string")
                 .distinct().join(words.where(F.col("n") < least), "word")
                 .groupBy("text_key").agg(F.collect_list(F.struct("word", "ids")).alias("rare")))
-        rows = rows.select("row", "text", text_key().alias("text_key")).join(rare, "text_key", "left").select("row", "text", "rare")
+        rows = rows.select("row", text_key(F.col("row.text")).alias("text_key")).join(rare, "text_key", "left").select("row", "rare")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, split, held = WordTable(*shared.value), re.compile(cut), {}
+        table, spaced, held = WordTable(*shared.value), re.compile(_SPACED), {}
         for batch in batches:
             for at in range(0, batch.num_rows, _ROWS):
                 part, out = batch.slice(at, _ROWS), []
-                for text, rare in zip(part["text"].to_pylist(), part["rare"].to_pylist()):
-                    found = split.findall(marked(text))
-                    own = {r["word"]: np.asarray(r["ids"], np.int32).tobytes() for r in rare or ()}
+                columns = part["row"].flatten()
+                for text, rare in zip(columns[sent.index("text")], part["rare"]):
+                    found = spaced.findall(marked(text.as_py()))
                     ids = list(map(held.get, found))
                     if None in ids:
-                        new = [w for w in set(found) if held.get(w) is None]
-                        held.update(zip(new, table.find(new)))
-                        ids = [held[w] or own[w] for w in found]
+                        new = {run: split(run) for run in set(found) if run not in held}
+                        words = list({word for cut in new.values() for word in cut})
+                        known = dict(zip(words, table.find(words)))
+                        known.update((r["word"], np.asarray(r["ids"], np.int32).tobytes()) for r in rare.as_py() or ())
+                        held.update((run, b"".join(map(known.__getitem__, cut))) for run, cut in new.items())
+                        ids = list(map(held.__getitem__, found))
                     out.append(np.frombuffer(b"".join(ids), np.int32))
                     if len(held) > _HELD_WORDS:
                         held.clear()
                 ends, ids = np.cumsum([0, *map(len, out)], dtype=np.int32), np.concatenate(out)
-                columns = [*part["row"].flatten(), pa.ListArray.from_arrays(ends, ids)]
+                columns = [*columns[:len(kept)], pa.ListArray.from_arrays(ends, ids)]
                 if decoded_as:
                     columns.append(_spelled_texts(ids, ends, *spelling))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
