@@ -227,39 +227,50 @@ def traffic_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions(_logs(spark, root))
 
 
+CONTEXT_SCHEMA = ("common map<string,variant>, page map<string,variant>, start map<string,variant>, err map<string,variant>, "
+                  "displays array<map<string,variant>>, actions array<map<string,variant>>")
+
+
 def context_records(logs: DataFrame) -> DataFrame:
-    """The alternative split: start and error records keep the whole log;
-    display and action records carry the ``common`` fields flattened beside
-    the element, the page and the log time; actions keep their own ``ts``;
-    a log may feed several branches at once.
+    """The alternative split of ``logs(seq, ts, is_new, message)``, with more context per record.
+
+    Start and error records keep the whole log, page records all but its
+    errors, displays and actions.  Display and action records are flat: the
+    element's fields with those of ``common``, which win where both have one;
+    displays get the log's ``ts``, actions keep their own.  A log may give
+    records of several kinds.  ``is_new`` is the repaired flag, and all other
+    values keep their JSON types.
 
     Columns: ``log_type, seq, pos, record`` with ``record`` as JSON text.
     """
-    whole = F.to_json(F.struct(*[F.col(c) for c in ["common", "page", "start", "err", "displays", "actions", "ts"]]))
-    page_only = F.to_json(F.struct("common", "page", "ts"))
-
-    def flat(elem, keep_ts: bool):
-        elem = F.coalesce(elem, F.create_map().cast("map<string,string>"))
-        if not keep_ts:
-            elem = F.map_concat(F.map_filter(elem, lambda k, v: k != "ts"),
-                                F.create_map(F.lit("ts"), F.col("ts").cast("string")))
-        common = F.map_filter(F.coalesce(F.col("common"), F.create_map().cast("map<string,string>")),
-                              lambda k, v: ~F.array_contains(F.map_keys(elem), k))
-        return F.to_json(F.struct(F.map_concat(common, elem).alias("fields"), F.col("page").alias("page")))
-
-    starts = logs.where(F.col("start").isNotNull()).select(F.lit("start").alias("log_type"), "seq",
-                                                           F.lit(0).alias("pos"), whole.alias("record"))
-    errs = logs.where(F.col("err").isNotNull()).select(F.lit("err").alias("log_type"), "seq",
-                                                       F.lit(0).alias("pos"), whole.alias("record"))
-    pages = logs.where(F.col("page").isNotNull()).select(F.lit("page").alias("log_type"), "seq",
-                                                          F.lit(0).alias("pos"), page_only.alias("record"))
-    disp = logs.select("seq", "common", "page", "ts", F.posexplode("displays").alias("pos", "e")).select(
-        F.lit("display").alias("log_type"), "seq", "pos", flat(F.col("e"), False).alias("record"))
-    act = logs.select("seq", "common", "page", "ts", F.posexplode("actions").alias("pos", "e")).select(
-        F.lit("action").alias("log_type"), "seq", "pos", flat(F.col("e"), True).alias("record"))
-    return starts.unionByName(errs).unionByName(pages).unionByName(disp).unionByName(act)
-
-
-def log_split_with_context(spark: SparkSession, root: str) -> DataFrame:
+    def replaced(fields, by):
+        return F.map_concat(F.map_filter(fields, lambda k, v: ~F.array_contains(F.map_keys(by), k)), by)
+
+    parsed = logs.select("seq", "ts", "is_new", F.from_json("message", CONTEXT_SCHEMA).alias("log")).select("seq", "ts", "is_new", "log.*")
+    flag = F.create_map(F.lit("is_new"), F.col("is_new").cast("variant"))
+    parsed = parsed.withColumn("common", F.when(F.col("is_new").isNull(), F.col("common")).otherwise(replaced(F.col("common"), flag)))
+    time = F.create_map(F.lit("ts"), F.col("ts").cast("variant"))
+
+    def one(kind: str, pos, record):
+        return F.struct(F.lit(kind).alias("log_type"), pos.cast("int").alias("pos"), F.to_json(record).alias("record"))
+
+    def whole(kind: str, part: str, columns: list[str]):
+        return F.when(F.col(part).isNotNull(), F.array(one(kind, F.lit(0), F.struct(*columns))))
+
+    def each(kind: str, elements: str, finish):
+        return F.transform(F.filter(elements, lambda e: e.isNotNull()),
+                           lambda e, i: one(kind, i, finish(replaced(e, F.col("common")))))
+
+    every = ["common", "page", "start", "err", "displays", "actions", "ts"]
+    records = (whole("start", "start", every), whole("err", "err", every), whole("page", "page", ["common", "page", "start", "ts"]),
+               each("display", "displays", lambda e: replaced(e, time)), each("action", "actions", lambda e: e))
+    none = F.array().cast("array<struct<log_type:string,pos:int,record:string>>")
+    return parsed.select("seq", F.explode(F.concat(*(F.coalesce(r, none) for r in records))).alias("r")).select(
+        "r.log_type", "seq", "r.pos", "r.record")
+
+
+def log_split_with_context(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Alternative log split that keeps more context per record."""
-    return context_records(_logs(spark, root))
+    feed = read_feed(spark, root, "topic_log")
+    logs = clean_logs(feed, message="message")
+    return context_records(with_repaired_flag(logs, zone, arrived_logs(feed)))

@@ -60,10 +60,12 @@ def arrived_logs(raw: DataFrame) -> DataFrame:
     return logs.where(is_clean(logs))
 
 
-def clean_logs(raw: DataFrame) -> DataFrame:
+def clean_logs(raw: DataFrame, message: str | None = None) -> DataFrame:
     """Replay-free logs that have a page or start object, a device and a time.
 
-    Identical texts count once, at their first ``seq``.
+    Identical texts count once, at their first ``seq``.  With ``message``, a
+    column of that name holds the log's text.
     """
-    logs = parse_logs(distinct_messages(raw))
+    texts = distinct_messages(raw)
+    logs = parse_logs(texts.withColumn(message, F.col("value")), [message]) if message else parse_logs(texts)
     return logs.where(is_clean(logs))
