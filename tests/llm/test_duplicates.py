@@ -86,24 +86,27 @@ def test_components_of_a_long_chain(spark):
 
 
 def deduplicated(documents, least):
-    """Brute force: a line goes if a window that holds it stands earlier in the corpus."""
-    seen, out = set(), []
-    for text in documents:
-        rows, gone, here = text.split("\n"), set(), []
-        for start, row in enumerate(rows):
-            if not row.split():
-                continue
-            end, n = start, 0
-            while n < least and end < len(rows):
-                n += len(rows[end].split())
-                end += 1
-            if n < least:
-                break
-            window = tuple(r.strip() for r in rows[start:end] if r.split())
-            if window in seen:
-                gone.update(range(start, end))
-            seen.add(window)
-        out.append("\n".join(r for i, r in enumerate(rows) if i not in gone))
+    """Brute force: a line goes if a run of ``least`` words or more that holds it stands earlier in the corpus."""
+    texts = [text.split("\n") for text in documents]
+    full = [[i for i, row in enumerate(rows) if row.split()] for rows in texts]
+    told = [[rows[i].strip() for i in at] for rows, at in zip(texts, full)]
+    out = []
+    for b, later in enumerate(told):
+        gone = set()
+        for a, earlier in enumerate(told[:b + 1]):
+            for shift in range(1 if a == b else 1 - len(earlier), len(later)):
+                run = []
+                for j in range(max(shift, 0), len(later) + 1):
+                    if j < len(later) and j - shift < len(earlier) and later[j] == earlier[j - shift]:
+                        run.append(j)
+                        continue
+                    if sum(len(later[k].split()) for k in run) >= least:
+                        gone.update(run)
+                    run = []
+        lost = {full[b][j] for j in gone}
+        for j in gone & {j - 1 for j in gone}:
+            lost.update(range(full[b][j], full[b][j + 1]))
+        out.append("\n".join(row for i, row in enumerate(texts[b]) if i not in lost))
     return out
 
 
@@ -123,6 +126,16 @@ def test_repeated_passages_match_brute_force(spark):
     assert [got[i] for i in range(len(texts))] == deduplicated(texts, 12)
 
 
+def test_repeated_passages_go_to_their_last_line(spark):
+    rng = random.Random(8)
+    passage = [" ".join(words(rng, n)) for n in (20, 49, 18, 2)]
+    long = [" ".join(words(rng, 60)) for _ in range(3)]
+    rows = [(1, "\n".join(["one", *passage, "two"])), (2, "\n".join(passage)), (3, "\n".join(["three", *passage, "", "four"])),
+            (4, "\n\n".join(long)), (5, "\n\n".join(["five", *long]))]
+    got = lines.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {1: rows[0][1], 2: "", 3: "three\n\nfour", 4: rows[3][1], 5: "five\n"}
+
+
 def test_repeated_passages_of_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(60))
     rows = [(2, long, "x"), (1, long, "y"), (3, None, None), (4, "", "z"), (None, "short", "q"), (5, long + "\nnew", "r"),
