@@ -1,10 +1,10 @@
 """Documents that contain benchmark items, also paraphrased or edited ones.
 
-Rare word n-grams of the items seed the search: every few neighbouring n-grams
-of an item, the one least frequent in the corpus is looked up in all documents.
-Where one occurs, the item is aligned with the text around it (Smith-Waterman
-over words), so that changed, added and missing words lower the score instead
-of hiding the copy.
+Every word n-gram that an item shares with a document seeds the search, however
+common it is, since an edit may leave no other.  Where one occurs and the text
+around it holds enough of the item's words, the item is aligned with that text
+(Smith-Waterman over words), so that changed, added and missing words lower the
+score instead of hiding the copy.
 """
 
 from __future__ import annotations
@@ -14,14 +14,13 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm.storage import stored, text_key
 from emporia.sources.feeds import read_table
 
 SEED_WORDS = 3
-SEED_SPACING = 4
 MIN_SCORE = 0.5
 SLOT_BITS = 22
 _SPACED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -113,8 +112,11 @@ def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.
     return scores
 
 
-def _aligned(candidates: DataFrame) -> DataFrame:
-    """Scores of ``(text_key, text, items)``, where an item comes with the offsets at which its seeds fit."""
+def _aligned(candidates: DataFrame, min_score: float) -> DataFrame:
+    """Scores of ``(text_key, text, items)``, where an item comes with the offsets at which its seeds fit.
+
+    Passages that hold too few of an item's words to reach ``min_score`` are left out.
+    """
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys, ids, items, passages = [], [], [], []
@@ -122,41 +124,37 @@ def _aligned(candidates: DataFrame) -> DataFrame:
                 words = word_hashes(text).view(np.int64)
                 for item in found:
                     sought = word_hashes(item["item"]).view(np.int64)
-                    slack, until = len(sought) // 2 + 1, None
+                    slack, spans = len(sought) // 2 + 1, []
                     for offset in sorted(item["offsets"]):
-                        if until is None or offset > until + slack:
-                            keys.append(key), ids.append(item["item_id"]), items.append(sought)
-                            passages.append(words[:0])
-                            begin = max(offset - slack, 0)
-                        until = offset
-                        passages[-1] = words[begin:offset + len(sought) + slack]
+                        if not spans or offset > spans[-1][1] + slack:
+                            spans.append([offset, offset])
+                        spans[-1][1] = offset
+                    for first, last in spans:
+                        passage = words[max(first - slack, 0):last + len(sought) + slack]
+                        if np.isin(sought, passage).sum() >= min_score * len(sought):
+                            keys.append(key), ids.append(item["item_id"]), items.append(sought), passages.append(passage)
             yield pd.DataFrame({"text_key": pd.Series(keys, dtype=object), "item_id": pd.Series(ids, dtype=object),
                                 "score": alignment_scores(items, passages)})
 
     return candidates.mapInPandas(align, "text_key string, item_id string, score double")
 
 
-def _leaks(documents: DataFrame, items: DataFrame, min_score: float, seed_words: int, seed_spacing: int) -> DataFrame:
+def _leaks(documents: DataFrame, items: DataFrame, min_score: float, seed_words: int) -> DataFrame:
     """``(text_key, item_id, score)`` for every distinct text that holds most of an item; ``item_id`` is text."""
     ngrams = stored(_item_ngrams(items, seed_words), "item-ngrams")
-    occurrences = stored(_occurrences(documents, ngrams, seed_words), "occurrences")
-    counts = occurrences.groupBy("ngram").agg(F.count("*").alias("n"))
-    near = Window.partitionBy("item_id", "item").orderBy("at").rowsBetween(0, seed_spacing - 1)
-    seeds = (ngrams.join(counts, "ngram").withColumn("rarest", F.min(F.struct("n", "at", "ngram")).over(near))
-             .select("item_id", "item", F.col("rarest.at").alias("item_at"), F.col("rarest.ngram").alias("ngram"))
-             .distinct())
-    offsets = (occurrences.join(stored(seeds, "seeds"), "ngram").groupBy("text_key", "item_id", "item")
+    occurrences = stored(_occurrences(documents, ngrams, seed_words).distinct(), "occurrences")
+    seeds = ngrams.select("item_id", "item", F.col("at").alias("item_at"), "ngram")
+    offsets = (occurrences.join(seeds, "ngram").groupBy("text_key", "item_id", "item")
                .agg(F.collect_set(F.col("at") - F.col("item_at")).alias("offsets")))
     sought = stored(offsets.groupBy("text_key").agg(F.collect_list(F.struct("item_id", "item", "offsets"))
                                                     .alias("items")), "candidates")
     texts = documents.select("text", text_key().alias("text_key")).join(sought.select("text_key"), "text_key", "left_semi")
-    scores = _aligned(texts.dropDuplicates(["text_key"]).join(sought, "text_key"))
+    scores = _aligned(texts.dropDuplicates(["text_key"]).join(sought, "text_key"), min_score)
     return stored(scores.where(F.col("score") >= min_score).groupBy("text_key", "item_id")
                   .agg(F.max("score").alias("score")), "leaks")
 
 
-def leaked_items(documents: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, seed_words: int = SEED_WORDS,
-                 seed_spacing: int = SEED_SPACING) -> DataFrame:
+def leaked_items(documents: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, seed_words: int = SEED_WORDS) -> DataFrame:
     """``(doc_id, item_id, score)`` for every document that holds most of an item.
 
     ``documents(doc_id, text)`` and ``items(item_id, text)`` may hold NULLs and
@@ -165,15 +163,14 @@ def leaked_items(documents: DataFrame, items: DataFrame, min_score: float = MIN_
     and at least ``min_score``.  Items of fewer than ``seed_words`` words are
     too short to tell a copy from chance and are not searched.
     """
-    leaks = _leaks(documents, items, min_score, seed_words, seed_spacing)
+    leaks = _leaks(documents, items, min_score, seed_words)
     return (documents.select("doc_id", text_key().alias("text_key")).distinct().join(leaks, "text_key")
             .select("doc_id", F.col("item_id").cast(items.schema["item_id"].dataType).alias("item_id"), "score"))
 
 
-def without_leaks(documents: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, seed_words: int = SEED_WORDS,
-                  seed_spacing: int = SEED_SPACING) -> DataFrame:
+def without_leaks(documents: DataFrame, items: DataFrame, min_score: float = MIN_SCORE, seed_words: int = SEED_WORDS) -> DataFrame:
     """The rows of ``documents`` whose text leaks none of ``items``, judged as in ``leaked_items``."""
-    leaks = _leaks(documents, items, min_score, seed_words, seed_spacing).select("text_key").distinct()
+    leaks = _leaks(documents, items, min_score, seed_words).select("text_key").distinct()
     rows = documents.select(F.struct("*").alias("row"), text_key().alias("text_key"))
     return rows.join(leaks, "text_key", "left_anti").select("row.*")
 

@@ -186,3 +186,15 @@ def test_leaks_are_found_in_edited_copies(spark):
     kept = decontamination.without_leaks(documents, spark.createDataFrame(items, "item_id long, text string"))
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted((rows[i] for i in (2, 3, 4, 5)), key=repr)
     assert decontamination.leaked_items(documents.limit(0), spark.createDataFrame(items, "item_id long, text string")).count() == 0
+
+
+def test_edited_copies_are_found_beside_exact_ones(spark):
+    rng = random.Random(6)
+    items = {n: words(rng, n) for n in (20, 40, 60)}
+    rows = [(n, " ".join(item)) for n, item in items.items()]
+    for every in (4, 5, 6):
+        rows += [(100 * every + n, " ".join(words(rng, 30) + [w if (i + 1) % every else f"new{i}" for i, w in enumerate(item)]))
+                 for n, item in items.items()]
+    got = decontamination.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame([(n, " ".join(x)) for n, x in items.items()], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == sorted((i, i % 100) for i, _ in rows)
