@@ -137,6 +137,25 @@ def test_main_text_of_marked_articles():
     assert [b[0] for b in html_text.page_blocks("just text < 3")] == ["just text < 3"]
 
 
+def test_main_text_in_wrappers_and_beside_teasers():
+    def texts(page):
+        return [b[0] for b in html_text.page_blocks(page)]
+
+    story = "<p>" + "A long story. " * 9 + "</p>"
+    told = ("A long story. " * 9).strip()
+    side = "<div class='sidebar'>Links</div>"
+    for name in ("layout has-sidebar", "header-fixed", "search page"):
+        for tag in ("article", "main"):
+            assert texts(f"<div class='{name}'>{side}<{tag}>{story}</{tag}></div>") == [told]
+            assert texts(f"<main><div class='{name}'>{side}<{tag}>{story}</{tag}></div></main>") == [told]
+    assert texts(f"<p>Skip</p><div class='layout has-sidebar'>{side}<div>{story}</div></div>") == ["Skip", told]
+    assert texts(f"<div class='search page'>{story}</div>") == [told]
+    assert texts(f"<article>Teaser</article><div>{story}</div>{side}") == ["Teaser", told]
+    assert texts(f"<article>{story}</article><div class='related'><article>Teaser</article></div>") == [told]
+    comments = f"<div id='comments'><article class='comment-body'>{story * 3}</article></div>"
+    assert texts(f"<article>{story}{comments}</article>") == texts(f"<article>{story}</article>{comments}") == [told]
+
+
 def test_site_templates_are_dropped(spark):
     pages = [(i, f"https://www.site.example/{i}", f"<body><div><p>Welcome to our site</p></div><div><p>Story {i}</p></div></body>") for i in range(8)]
     pages += [(20, "http://other.example/", "<div><p>Welcome to our site</p></div>"), (21, None, None), (22, "", "<p>x"), (22, "", "<p>x")]
