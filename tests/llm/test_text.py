@@ -156,6 +156,12 @@ def test_main_text_in_wrappers_and_beside_teasers():
     assert texts(f"<article>{story}{comments}</article>") == texts(f"<article>{story}</article>{comments}") == [told]
 
 
+def test_a_section_menu_is_dropped_on_a_large_site(spark):
+    pages = [(i, "http://large.example/", ("<div>Section menu</div>" if i < 6 else "") + f"<div>Story {i}</div>") for i in range(60)]
+    got = html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert sorted((r.page_id, r.text) for r in got.collect()) == [(i, f"Story {i}") for i in range(60)]
+
+
 def test_site_templates_are_dropped(spark):
     pages = [(i, f"https://www.site.example/{i}", f"<body><div><p>Welcome to our site</p></div><div><p>Story {i}</p></div></body>") for i in range(8)]
     pages += [(20, "http://other.example/", "<div><p>Welcome to our site</p></div>"), (21, None, None), (22, "", "<p>x"), (22, "", "<p>x")]
