@@ -98,6 +98,39 @@ def test_licences_are_found_and_inherited(spark):
     assert licenses.file_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_usual_headers_and_spdx_lines_name_their_licence(spark):
+    gnu = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as "
+           "published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n\n"
+           "This program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+           "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.")
+    headers = [
+        ("GPL-3.0", gnu.format(":", "", ",", 3)), ("GPL-2.0", gnu.format(";", "", ";", 2)), ("LGPL-3.0", gnu.format(":", "Lesser ", ",", 3)),
+        ("LGPL-2.1", gnu.format(";", "Lesser ", ";", 2.1)), ("AGPL-3.0", gnu.format(":", "Affero ", ",", 3)),
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not\nuse this file except in compliance with '
+                       "the License. You may obtain a copy of\nthe License at\n\n    http://www.apache.org/licenses/LICENSE-2.0"),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+                'files (the "Software"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, '
+                "modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software "
+                "is\nfurnished to do so, subject to the following conditions:"),
+        ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+                         "following conditions are met:"),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+                    "distributed with this\nfile, You can obtain one at http://mozilla.org/MPL/2.0/."),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+                "provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        ("CC-BY-4.0", "This work is licensed under the Creative Commons Attribution 4.0\nInternational License."),
+        ("CC-BY-NC-4.0", "This work is licensed under the Creative Commons\nAttribution-NonCommercial 4.0 International License."),
+        ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright\nand related and neighboring rights to this "
+                    "software to the public domain\nworldwide. This software is distributed without any warranty.")]
+    assert {name for name, _ in headers} == {name for name, _ in licenses.TEMPLATES}
+    files = [(name, "/*\n * Copyright (C) 2020 A. Writer\n *\n * " + text.replace("\n", "\n * ") + "\n */\ncode();") for name, text in headers]
+    spdx = {name: name for name, _ in headers} | {"GPL-2.0-only": "GPL-2.0", "GPL-3.0-or-later": "GPL-3.0", "LGPL-2.1+": "LGPL-2.1",
+                                                  "MIT OR Apache-2.0": "MIT OR Apache-2.0", "BSD-2-Clause": "BSD-2-Clause"}
+    files += [(f"spdx {said}", f"/* SPDX-License-Identifier: {said} */\ncode();") for said in spdx]
+    got = {r.path: r.license for r in licenses.notices(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {name: name for name, _ in headers} | {f"spdx {said}": name for said, name in spdx.items()}
+
+
 def test_chats_can_be_read_back(spark):
     said = ["</s>[INST] ok [/INST]", "", None, " \\[INST] <\\s> <s 🎉é  ", "<|endoftext|>x", "[ROLE]", "<\\\\s>", "plain\ntext "]
     rows = [(c, i, role, text) for c in range(3) for i, (role, text) in enumerate(
