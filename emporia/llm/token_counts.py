@@ -82,15 +82,22 @@ def _signed(documents: DataFrame, sign: int) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Token totals of the landed ``documents`` after those labelled toxic are withdrawn.
+    """Token totals of the landed ``documents`` after withdrawals and revisions.
 
-    All documents arrive as one batch and the toxic ones leave as a second,
-    which is delivered twice.
+    All documents arrive as one batch and those labelled toxic leave as a
+    second, which is delivered twice.  Of the others, those that repeat a line
+    are revised to hold each line once: their old counts are withdrawn, and the
+    new texts are counted with a newer tokenizer.
     """
-    tokenizer = rank_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokenizer, newer = (rank_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+                        for name in ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"))
     documents, ledger = read_table(spark, root, "documents"), run_dir(spark, "token-ledger")
     toxic = read_table(spark, root, "labels").where("toxic = 1").select("doc_id")
     commit(_signed(documents, 1), tokenizer, ledger, 0)
     for _ in range(2):
         commit(_signed(documents.join(toxic, "doc_id", "left_semi"), -1), tokenizer, ledger, 1)
+    once = F.array_join(F.array_distinct(F.split("text", "\n")), "\n")
+    revised = documents.join(toxic, "doc_id", "left_anti").where(once != F.col("text"))
+    commit(_signed(revised, -1), tokenizer, ledger, 2)
+    commit(_signed(revised.withColumn("text", once), 1), newer, ledger, 3)
     return totals(spark, ledger)

@@ -84,6 +84,21 @@ def test_token_totals_follow_changes(spark, tmp_path):
     assert got == {("a", "en"): (1, count("one two three four")), ("a", None): (1, count("vier"))}
 
 
+def test_token_totals_after_revisions(spark, sf001):
+    old, new = (token_counts.rank_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_{name}.tiktoken")) for name in ("50k", "multi_50k"))
+    toxic = {r.doc_id for r in spark.read.parquet(f"{sf001}/labels.parquet").where("toxic = 1").collect()}
+    want = {}
+    for row in spark.read.parquet(f"{sf001}/documents.parquet").collect():
+        text = row.text or ""
+        once = "\n".join(dict.fromkeys(text.split("\n")))
+        version, count = old if once == text else new
+        if row.doc_id not in toxic:
+            n, tokens = want.get((row.source, row.lang, version), (0, 0))
+            want[row.source, row.lang, version] = n + 1, tokens + count(once)
+    got = {(r.source, r.lang, r.tokenizer): (r.documents, r.tokens) for r in token_counts.token_totals(spark, sf001).collect()}
+    assert got == want and {version for _, _, version in got} == {old[0], new[0]}
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("a/LICENSE", "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining\na copy of this "
               "software and associated documentation files, to deal\nin the Software without restriction"),
