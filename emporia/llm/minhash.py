@@ -7,10 +7,11 @@ of its own (optimal densification), so that short documents agree bin by bin as
 often as their sets overlap.  Documents that agree in a whole band of bins meet
 in a bucket.
 
-A bucket does not compare all its pairs.  Its first member is compared with the
-others, a star; what that links is one group already, so that only members
-outside the group are then compared with those of other groups.  All links are
-confirmed on the full shingle sets.
+A bucket does not compare all its pairs.  One member is compared with the
+others, a star, and what that links is one group already.  Stars around other
+members follow where a bucket still holds several groups.  In the end only
+members of different groups are compared pair by pair; if these are many, only
+those that share rare shingles.  All links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -191,12 +192,83 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, least_perc
     return ordered.mapInArrow(compare, "a long, b long")
 
 
+def _size_class(n: np.ndarray | int) -> np.ndarray:
+    """A number for each range of set sizes; a range is at most a sixteenth of its sizes wide."""
+    shift = np.maximum(np.floor(np.log2(np.maximum(n, 1))).astype(np.int64) - 4, 0)
+    return shift * 64 + (n >> shift)
+
+
+def sharing_rare_shingles(nodes: DataFrame, texts: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that may overlap by ``least_percent``, from ``nodes(node, root, outside)``.
+
+    Looks for pairs of different roots of which one node is ``outside``.  With
+    shingles in one order for all sets, rare ones first, two sets that overlap
+    enough share one early in both: those behind the first that they share must
+    suffice for the overlap.  Copies with many edits of their own have no such
+    shingle in common, however many there are.  Rarity is counted in a table of
+    fixed size; it affects the number of pairs, never whether one is found.
+    """
+    rows = texts.join(nodes, "node").select("node", "root", "outside", "text")
+    bits = np.uint64(64 - 20)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, total = ShingleSets(shingle_words), np.zeros(1 << 20, np.int64)
+        for batch in batches:
+            for found in shingles.of(batch["text"]):
+                np.add.at(total, found >> bits, 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"place": used, "n": total[used]})
+
+    counts = rows.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    common = np.zeros(1 << 20, np.int64)
+    common[counts["place"]] = counts["n"]
+    shared = nodes.sparkSession.sparkContext.broadcast(common)
+
+    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, common = ShingleSets(shingle_words), shared.value
+        for batch in batches:
+            for node, root, outside, found in zip(*(batch[c].to_pylist() for c in ("node", "root", "outside")), shingles.of(batch["text"])):
+                n = len(found)
+                least = -(-n * least_percent // 100)
+                ordered = found[np.lexsort((found, common[found >> bits]))][:n - least + 1].view(np.int64)
+                sought = [(False, int(_size_class(n)), len(ordered))]
+                if outside:
+                    # The larger the other set, the earlier the shared shingle must come.
+                    sizes = np.arange(least, n * 100 // least_percent + 1)
+                    classes, first = np.unique(_size_class(sizes), return_index=True)
+                    needed = -(-least_percent * (n + sizes[first]) // (100 + least_percent))
+                    sought += [(True, int(c), int(k)) for c, k in zip(classes, n - needed + 1) if k > 0]
+                size = [k for _, _, k in sought]
+                yield pa.RecordBatch.from_pydict({
+                    "shingle": np.concatenate([ordered[:k] for k in size]), "place": np.concatenate([np.arange(k) for k in size]),
+                    "sizes": np.repeat([c for _, c, _ in sought], size), "seeks": np.repeat([x for x, _, _ in sought], size),
+                    "node": np.full(sum(size), node), "root": np.full(sum(size), root), "n": np.full(sum(size), n)})
+
+    marks = stored(rows.mapInArrow(early, "shingle long, place long, sizes long, seeks boolean, node long, root long, n long"),
+                   "early-shingles")
+    one, other = marks.where("seeks").alias("x"), marks.where("not seeks").alias("y")
+    behind = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    enough = behind * (100 + least_percent) >= (F.col("x.n") + F.col("y.n")) * least_percent
+    return one.join(other, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.sizes") == F.col("y.sizes"))
+                    & (F.col("x.root") != F.col("y.root")) & enough).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, root)`` after ``links(a, b)`` have joined some of the groups in ``roots(node, root)``."""
+    a, b = (roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
+    groups = connected_components(links.join(a, "a").join(b, "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    return stored(roots.join(groups.select(F.col("node").alias("root"), F.col("root").alias("joined")), "root", "left").select(
+        "node", F.coalesce("joined", "root").alias("root")), "groups")
+
+
 def _linked(nodes: DataFrame, documents: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """``(node, root)`` for the distinct sets ``nodes(node, first, n_shingles, bands)`` that are linked to another."""
+    """``(node, root)`` for those of the distinct sets ``nodes(node, first, n_shingles, bands)`` that share a bucket."""
     probes = nodes.select("node", "n_shingles", F.explode("bands").alias("key"))
-    stars = probes.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("node", "n_shingles")).alias("centre")).where("n > 1")
-    met = stored(probes.join(stars.select("key", "centre"), "key"), "buckets")
-    names = nodes.join(met.select("node").distinct(), "node", "left_semi").select("node", "first.*")
+    shared = probes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    met = stored(probes.join(shared.select("key"), "key"), "buckets")
+    roots = stored(met.select("node", F.col("node").alias("root")).distinct(), "groups")
+    names = nodes.join(roots, "node", "left_semi").select("node", "first.*")
     rows = documents.select("text", F.col("doc_id").alias("own_id"), text_key().alias("own_key"))
     texts = stored(rows.join(names, rows["own_id"].eqNullSafe(names["doc_id"]) & (rows["own_key"] == names["text_key"]))
                    .select("node", "text"), "bucket-texts")
@@ -205,27 +277,34 @@ def _linked(nodes: DataFrame, documents: DataFrame, shingle_words: int, least_pe
         """Sets of too different sizes cannot overlap enough."""
         return F.least(a, b) * 100 >= F.greatest(a, b) * least_percent
 
-    pairs = met.where((F.col("node") != F.col("centre.node")) & near("n_shingles", "centre.n_shingles")).select(
-        F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct()
-    roots = stored(connected_components(stored(confirmed(pairs, texts, shingle_words, least_percent), "links")), "groups")
-    # What a star left outside its centre's group may still be linked to members of any other group.
-    grouped = met.join(roots, "node", "left").select("key", "node", "n_shingles", "centre", F.coalesce("root", "node").alias("root"))
-    of_centre = roots.select(F.col("node").alias("centre_node"), F.col("root").alias("centre_root"))
-    grouped = grouped.withColumn("centre_node", F.col("centre.node")).join(of_centre, "centre_node", "left").withColumn(
-        "outside", F.col("root") != F.coalesce("centre_root", "centre_node"))
-    grouped = stored(grouped.select("key", "node", "n_shingles", "root", "outside", "centre_node"), "grouped-buckets")
-    outside = grouped.where("outside").select("key", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("root").alias("root_a"))
-    rest = (outside.join(grouped.where("node != centre_node"), "key")
-            .where((F.col("root") != F.col("root_a")) & near("n_shingles", "n_a"))
-            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
-    more = stored(confirmed(rest, texts, shingle_words, least_percent), "more-links")
-    a, b = (roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-    joined = connected_components(more.join(a, "a", "left").join(b, "b", "left").select(
-        F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")))
-    joined = joined.select(F.col("node").alias("group"), F.col("root").alias("joined"))
-    everyone = roots.unionByName(more.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
-        roots, "node", "left_anti").select("node", F.col("node").alias("root")))
-    return everyone.join(joined, everyone["root"] == joined["group"], "left").select("node", F.coalesce("joined", "root").alias("root"))
+    first = left = turn = 0
+    while True:
+        # Buckets within one group are done; in the others, a new centre is compared with the members of other groups.
+        grouped = met.join(roots, "node")
+        centre = F.min_by(F.struct("node", "n_shingles", "root"), F.struct(F.xxhash64("node", F.lit(turn)), "node"))
+        mixed = grouped.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                           centre.alias("centre")).where("low != high")
+        met = stored(grouped.join(mixed.select("key", "size", "centre"), "key").withColumn(
+            "outside", F.col("root") != F.col("centre.root")), "mixed-buckets")
+        outside = met.where("outside")
+        found = outside.agg(F.count("*").alias("n"), F.sum("size").alias("pairs")).first()
+        # Stars go on as long as they join groups fast.
+        few = (found["pairs"] or 0) <= first
+        if turn and (few or found["n"] * 2 > left):
+            break
+        pairs = outside.where(near("n_shingles", "centre.n_shingles")).select(
+            F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct()
+        roots = _joined(roots, stored(confirmed(pairs, texts, shingle_words, least_percent), "links"))
+        met, left, turn = met.select("key", "node", "n_shingles"), found["n"], turn + 1
+        first = first or left
+    if not few:
+        apart = met.groupBy("node").agg(F.first("root").alias("root"), F.max("outside").alias("outside"))
+        rest = sharing_rare_shingles(apart, texts, shingle_words, least_percent)
+        return _joined(roots, stored(confirmed(rest, texts, shingle_words, least_percent), "links"))
+    others = outside.select("key", F.col("node").alias("other"), F.col("n_shingles").alias("n_other"), F.col("root").alias("other_root"))
+    rest = others.join(met, "key").where((F.col("root") != F.col("other_root")) & near("n_shingles", "n_other")).select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    return _joined(roots, stored(confirmed(rest, texts, shingle_words, least_percent), "links"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:

@@ -70,6 +70,20 @@ def test_large_star_and_those_it_leaves_out(spark, monkeypatch):
     assert sorted((tuple(r) for r in got), key=repr) == compared(documents)
 
 
+@pytest.mark.parametrize("percent", [80, 87])
+def test_rare_shingles_find_every_link(spark, percent):
+    rng = random.Random(percent)
+    texts = [t for t in made_up_documents(rng) if shingles(t)]
+    nodes = [(i, i, i % 3 > 0, t) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(nodes, "node long, root long, outside boolean, text string")
+    found = minhash.sharing_rare_shingles(table.drop("text"), table.select("node", "text"), 2, percent)
+    pairs = {tuple(r) for r in found.collect()}
+    sets = [shingles(t) for t in texts]
+    links = {(a, b) for b in range(len(sets)) for a in range(b) if (a % 3 or b % 3)
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+    assert links <= pairs and len(pairs) < 3 * len(links)
+
+
 def test_text_ids_and_no_documents(spark):
     rows = [("b", "same words here"), ("a", "Same words  here"), ("c", "")]
     got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id string, text string")).collect()
