@@ -24,8 +24,7 @@ UNDETERMINED = "und"
 HELD_OUT_FOLDS = 5
 _PRIMES = tuple(np.uint32(p) for p in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D))
 _CHARS = 1 << 20
-_GAP = "\0\0"
-"""Stands between texts that are hashed together, so that no n-gram spans two of them."""
+_LONGEST = 3
 
 
 @dataclass(frozen=True)
@@ -41,26 +40,40 @@ def hashed_ngrams(texts: Sequence[str], bucket_bits: int = BUCKET_BITS) -> Itera
     """``(rows, starts, grams)`` for stretches of about a million characters.
 
     ``grams`` holds the buckets of all one-, two- and three-character n-grams
-    by position; those from ``starts[i]`` on belong to text ``rows[i]``.  Long
-    texts come in several stretches that overlap by two characters.
+    by position; those from ``starts[i]`` on belong to text ``rows[i]``.  Where
+    no n-gram of that size begins, the bucket is one past the last.  Long texts
+    come in several stretches, each n-gram in one of them.
     """
-    def stretches() -> Iterator[tuple[int, str]]:
+    gap = "\0" * (_LONGEST - 1)
+
+    def stretches() -> Iterator[tuple[int, int, str]]:
         for row, text in enumerate(texts):
+            text = text.lower()
             for at in range(0, len(text), _CHARS):
-                yield row, text[max(at - 2, 0):at + _CHARS].lower()
-
-    def hashed(group: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray, list]:
-        codes = np.frombuffer((_GAP.join(x for _, x in group) + _GAP).encode("utf-32-le", "surrogatepass"), np.uint32)
-        starts = np.cumsum([0, *(len(x) + len(_GAP) for _, x in group[:-1])])
-        grams, shift = [codes * _PRIMES[0]], np.uint32(32 - bucket_bits)
-        for n in (1, 2):
-            grams.append((grams[-1][:-1] ^ (grams[-1][:-1] >> np.uint32(15))) * _PRIMES[n] + codes[n:])
-        return np.array([row for row, _ in group]), starts, [(g * _PRIMES[0]) >> shift for g in grams]
+                lead = min(at, len(gap))
+                yield row, lead, text[at - lead:at + _CHARS]
+
+    def hashed(group: list[tuple[int, int, str]]) -> tuple[np.ndarray, np.ndarray, list]:
+        codes = np.frombuffer((gap.join(x for *_, x in group) + 2 * gap).encode("utf-32-le", "surrogatepass"), np.uint32)
+        size = np.array([len(x) for *_, x in group])
+        starts, lead = np.cumsum(size + len(gap)) - size - len(gap), np.array([lead for _, lead, _ in group])
+        mixed, grams, shift = codes * _PRIMES[0], [], np.uint32(32 - bucket_bits)
+        for n in range(1, _LONGEST + 1):
+            if n > 1:
+                mixed = (mixed[:-1] ^ (mixed[:-1] >> np.uint32(15))) * _PRIMES[n - 1] + codes[n - 1:]
+            # Those within the lead were counted in the stretch before; none reaches beyond its text.
+            first = starts + np.maximum(lead - n + 1, 0)
+            edges = np.zeros(len(codes) - len(gap) + 1, np.int8)
+            edges[first] += 1
+            np.subtract.at(edges, np.maximum(first, starts + size - n + 1), 1)
+            within = np.cumsum(edges[:-1], dtype=np.int8) > 0
+            grams.append(np.where(within, (mixed[:len(within)] * _PRIMES[0]) >> shift, 1 << bucket_bits))
+        return np.array([row for row, *_ in group]), starts, grams
 
     group, size = [], 0
     for stretch in stretches():
         group.append(stretch)
-        size += len(stretch[1])
+        size += len(stretch[2])
         if size >= _CHARS:
             yield hashed(group)
             group, size = [], 0
@@ -81,11 +94,12 @@ def train(labelled: DataFrame, bucket_bits: int = BUCKET_BITS) -> LanguageModel:
         for batch in batches:
             langs, names = pd.factorize(batch["lang"])
             table = np.zeros((len(names), buckets + 1), np.int64)
-            table[:, buckets] = np.bincount(langs, minlength=len(names))
             for rows, starts, grams in hashed_ngrams(batch["text"].tolist(), bucket_bits):
-                at = np.repeat(langs[rows] * buckets, np.diff(starts, append=len(grams[0])))
+                at = np.repeat(langs[rows] * table.shape[1], np.diff(starts, append=len(grams[0])))
                 for g in grams:
-                    table[:, :buckets] += np.bincount(at[:len(g)] + g, minlength=len(names) * buckets).reshape(-1, buckets)
+                    table += np.bincount(at + g, minlength=table.size).reshape(table.shape)
+            # The last column is for documents.
+            table[:, buckets] = np.bincount(langs, minlength=len(names))
             for name, row in zip(names, table):
                 totals[name] = totals.get(name, 0) + row
         for lang, total in totals.items():
@@ -108,7 +122,7 @@ def predict(texts: Sequence[str | None], languages: list[str], weights: np.ndarr
     scores = np.tile(priors, (len(texts), 1))
     bits = int(weights.shape[1]).bit_length() - 1
     for rows, starts, grams in hashed_ngrams([t or "" for t in texts], bits):
-        for lang, row in enumerate(weights):
+        for lang, row in enumerate(np.pad(weights, ((0, 0), (0, 1)))):
             for g in grams:
                 np.add.at(scores[:, lang], rows, np.add.reduceat(row[g], starts))
     known = np.array([bool(languages) and any(map(str.isalpha, t or "")) for t in texts], bool)
