@@ -20,6 +20,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.llm.storage import stored
 from emporia.session import run_dir
 from emporia.sources.feeds import read_table
 from emporia.streaming.batches import read_batches, write_batch
@@ -46,28 +47,26 @@ def rank_tokenizer(path: str, split: str = SPLIT) -> tuple[str, Callable[[str],
     return version, count
 
 
-def batch_totals(changes: DataFrame, tokenizer: tuple[str, Callable[[str], int]]) -> DataFrame:
-    """The ledger rows of ``changes(text, source, lang, sign)``.
-
-    ``sign`` is 1 for a text that is added and -1 for one that is taken away;
-    rows whose sign is NULL change nothing.  NULL and empty texts count as
-    documents without tokens; NULL sources and languages form groups.
-    """
-    version, count = tokenizer
-
+def tokens_in(text: str | Column, count: Callable[[str], int]) -> Column:
+    """The number of tokens in ``text``; none in NULL and empty texts."""
     @F.pandas_udf("long")
     def tokens(texts: pd.Series) -> pd.Series:
         return pd.Series([count(t) if t else 0 for t in texts], dtype="int64")
 
-    counted = changes.where("sign is not null").select("source", "lang", F.col("sign").cast("long").alias("sign"),
-                                                       tokens("text").alias("n"))
-    return counted.groupBy("source", "lang").agg(
-        F.lit(version).alias("tokenizer"), F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("n")).alias("tokens"))
+    return tokens(text)
 
 
-def commit(changes: DataFrame, tokenizer: tuple[str, Callable[[str], int]], ledger: str, batch_id: int) -> None:
-    """Put a batch of changes into the ledger; a batch that is there already is replaced by itself."""
-    write_batch(batch_totals(changes, tokenizer), ledger, batch_id)
+def commit(changes: DataFrame, ledger: str, batch_id: int) -> None:
+    """Put the totals of ``changes(source, lang, tokenizer, tokens, sign)`` into the ledger.
+
+    ``sign`` is 1 for a document that is added and -1 for one that is taken
+    away; rows whose sign is NULL change nothing.  A revised document is both,
+    and belongs into one batch, so that no reader sees it missing.  NULL sources
+    and languages form groups.  A batch that is there already is replaced.
+    """
+    signed = changes.where("sign is not null").groupBy("source", "lang", "tokenizer").agg(
+        F.sum(F.col("sign").cast("long")).alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
+    write_batch(signed, ledger, batch_id)
 
 
 def totals(spark: SparkSession, ledger: str) -> DataFrame:
@@ -77,27 +76,29 @@ def totals(spark: SparkSession, ledger: str) -> DataFrame:
     return sums.where("documents != 0 or tokens != 0")
 
 
-def _signed(documents: DataFrame, sign: int) -> DataFrame:
-    return documents.select("text", "source", "lang", F.lit(sign).alias("sign"))
-
-
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
     """Token totals of the landed ``documents`` after withdrawals and revisions.
 
     All documents arrive as one batch and those labelled toxic leave as a
     second, which is delivered twice.  Of the others, those that repeat a line
-    are revised to hold each line once: their old counts are withdrawn, and the
-    new texts are counted with a newer tokenizer.
+    are revised to hold each line once: one batch withdraws their old counts and
+    adds the new texts as a newer tokenizer counts them.  Texts are read and
+    counted once; everything after works on the counts.
     """
-    tokenizer, newer = (rank_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
-                        for name in ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"))
-    documents, ledger = read_table(spark, root, "documents"), run_dir(spark, "token-ledger")
+    (version, count), (newer, count_newer) = (
+        rank_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        for name in ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"))
+    once = F.array_join(F.array_distinct(F.split("text", "\n")), "\n")
+    revised = F.when(once != F.col("text"), once)
+    counts = stored(read_table(spark, root, "documents").select(
+        "doc_id", "source", "lang", F.lit(version).alias("tokenizer"), tokens_in("text", count).alias("tokens"),
+        revised.isNotNull().alias("revised"), tokens_in(revised, count_newer).alias("new_tokens")), "token-counts")
     toxic = read_table(spark, root, "labels").where("toxic = 1").select("doc_id")
-    commit(_signed(documents, 1), tokenizer, ledger, 0)
+    ledger = run_dir(spark, "token-ledger")
+    commit(counts.withColumn("sign", F.lit(1)), ledger, 0)
     for _ in range(2):
-        commit(_signed(documents.join(toxic, "doc_id", "left_semi"), -1), tokenizer, ledger, 1)
-    once = F.array_join(F.array_distinct(F.split("text", "\n")), "\n")
-    revised = documents.join(toxic, "doc_id", "left_anti").where(once != F.col("text"))
-    commit(_signed(revised, -1), tokenizer, ledger, 2)
-    commit(_signed(revised.withColumn("text", once), 1), newer, ledger, 3)
+        commit(counts.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1)), ledger, 1)
+    both = F.inline(F.array(F.struct("tokenizer", "tokens", F.lit(-1).alias("sign")),
+                            F.struct(F.lit(newer).alias("tokenizer"), F.col("new_tokens").alias("tokens"), F.lit(1).alias("sign"))))
+    commit(counts.where("revised").join(toxic, "doc_id", "left_anti").select("source", "lang", both), ledger, 2)
     return totals(spark, ledger)

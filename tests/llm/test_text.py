@@ -6,6 +6,7 @@ Chat turns, file trees and pages here are made up for the tests.
 import hashlib
 import os
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -34,6 +35,30 @@ def test_language_of_odd_rows(spark):
         "lang_pred != 'und'").count() == 0
 
 
+def test_a_text_is_judged_by_its_own_characters(monkeypatch):
+    def bucket(gram):
+        mixed = ord(gram[0]) * 0x9E3779B1 % 2 ** 32
+        for c, prime in zip(gram[1:], (0x85EBCA77, 0xC2B2AE3D)):
+            mixed = ((mixed ^ mixed >> 15) * prime + ord(c)) % 2 ** 32
+        return mixed * 0x9E3779B1 % 2 ** 32 >> 16
+
+    texts = ["no", "the cat", "", "é", "Größe!", "ab" * 20, "x"]
+    weights = np.log(np.random.default_rng(1).uniform(size=(3, 1 << 16)))
+    alone = [language.predict([t], ["a", "b", "c"], weights, np.zeros(3)).iloc[0].tolist() for t in texts]
+    for stretch in (1 << 20, 7):
+        monkeypatch.setattr(language, "_CHARS", stretch)  # the longest texts are read in parts
+        counts = [Counter() for _ in texts]
+        for rows, starts, grams in language.hashed_ngrams(texts):
+            for g in grams:
+                for row, part in zip(rows, np.split(g, starts[1:])):
+                    counts[row].update(part[part < 1 << 16].tolist())
+        assert counts == [Counter(bucket(t.lower()[i:i + n]) for n in (1, 2, 3) for i in range(len(t) - n + 1)) for t in texts]
+    monkeypatch.undo()
+    for order in (texts, texts[::-1]):
+        got = language.predict(order, ["a", "b", "c"], weights, np.zeros(3)).to_numpy().tolist()
+        assert got == (alone if order is texts else alone[::-1])
+
+
 def test_pieces_equal_the_library(spark):
     path = pieces.vocabulary_path()
     vocabulary, library = pieces.PieceVocabulary.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
@@ -72,14 +97,19 @@ def test_unigram_words_take_the_best_path(spark):
 
 
 def test_token_totals_follow_changes(spark, tmp_path):
-    tokenizer = token_counts.rank_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    count, ledger, schema = tokenizer[1], str(tmp_path / "ledger"), "text string, source string, lang string, sign int"
+    version, count = token_counts.rank_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ledger, schema = str(tmp_path / "ledger"), "text string, source string, lang string, sign int"
+
+    def commit(changes, batch):
+        counted = changes.select("source", "lang", "sign", F.lit(version).alias("tokenizer"), token_counts.tokens_in("text", count).alias("tokens"))
+        token_counts.commit(counted, ledger, batch)
+
     first = spark.createDataFrame([("one two three", "a", "en", 1), ("vier", "a", None, 1), (None, "b", "en", 1), ("x", "b", "en", None)], schema)
     revised = spark.createDataFrame([("one two three", "a", "en", -1), ("one two three four", "a", "en", 1), (None, "b", "en", -1)], schema)
-    token_counts.commit(first, tokenizer, ledger, 0)
+    commit(first, 0)
     for _ in range(2):
-        token_counts.commit(revised, tokenizer, ledger, 1)
-    token_counts.commit(first.limit(0), tokenizer, ledger, 2)
+        commit(revised, 1)
+    commit(first.limit(0), 2)
     got = {(r.source, r.lang): (r.documents, r.tokens) for r in token_counts.totals(spark, ledger).collect()}
     assert got == {("a", "en"): (1, count("one two three four")), ("a", None): (1, count("vier"))}
 
