@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm.components import connected_components
+from emporia.llm.hashing import SpanHashes, chained
 from emporia.llm.storage import stored, text_key
 from emporia.sources.feeds import read_table
 
@@ -36,26 +37,6 @@ BANDS, BAND_BINS = 50, 6
 STAR = 512
 """So many documents at most are compared with one copy of a star's centre."""
 _ROWS = 256
-_STRETCH = 1 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_MIX = np.uint64(0xD6E8FEB86659FD93)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _MIX
-    return (x ^ (x >> np.uint64(29))) * _MIX ^ (x >> np.uint64(32))
-
-
-def _chained(parts: list[np.ndarray]) -> np.ndarray:
-    """One hash for each place of several arrays, dependent on their order."""
-    out = parts[0]
-    for part in parts[1:]:
-        out = _mixed(out * _BASE + part)
-    return out
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.append(np.uint64(1), np.full(n, base, np.uint64)))
 
 
 class ShingleSets:
@@ -67,21 +48,7 @@ class ShingleSets:
 
     def __init__(self, shingle_words: int = SHINGLE_WORDS):
         self.width = shingle_words
-        self.up, self.down = (_powers(b, _STRETCH) for b in (int(_BASE), pow(int(_BASE), -1, 1 << 64)))
-
-    def _words(self, signs: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A polynomial hash of every word, from running sums over stretches of about a million signs."""
-        out, at = np.empty(len(begin), np.uint64), 0
-        while at < len(begin):
-            until = max(at + 1, int(np.searchsorted(end, begin[at] + _STRETCH, "right")))
-            first, n = begin[at], int(end[until - 1] - begin[at])
-            up, down = (self.up, self.down) if n <= _STRETCH else (
-                _powers(b, n) for b in (int(_BASE), pow(int(_BASE), -1, 1 << 64)))
-            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((signs[first:first + n] + np.uint64(1)) * up[:n])))
-            a, b = begin[at:until] - first, end[at:until] - first
-            out[at:until] = (sums[b] - sums[a]) * down[a]
-            at = until
-        return _mixed(out)
+        self.hashes = SpanHashes()
 
     def of(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The set of each text; NULL counts as empty."""
@@ -97,15 +64,15 @@ class ShingleSets:
         cut[ends] = True
         begin = np.flatnonzero(~space & (cut[:-1] | np.concatenate(([True], space[:-1]))))
         end = np.flatnonzero(~space & (cut[1:] | np.concatenate((space[1:], [True])))) + 1
-        words = self._words(signs, begin, end)
+        words = self.hashes.of(signs, begin, end)
         whole = max(len(words) - self.width + 1, 0)
-        shingles = _chained([words[i:whole + i] for i in range(self.width)])
+        shingles = chained([words[i:whole + i] for i in range(self.width)])
         for a, b in zip(*(np.searchsorted(begin, e).tolist() for e in (ends[:-1], ends[1:]))):
             if b - a >= self.width:
                 found = np.sort(shingles[a:b - self.width + 1])
                 yield found[np.concatenate(([True], found[1:] != found[:-1]))]
             else:
-                yield _chained([words[i:i + 1] for i in range(a, b)]) if b > a else words[:0]
+                yield chained([words[i:i + 1] for i in range(a, b)]) if b > a else words[:0]
 
 
 class Signatures:
@@ -131,7 +98,7 @@ class Signatures:
         """A row of band keys for every non-empty set."""
         values = np.array([self.lowest(s) for s in sets], np.uint64).reshape(len(sets), self.bands, self.band_bins)
         band = np.broadcast_to(np.arange(self.bands, dtype=np.uint64), values.shape[:2])
-        return _chained([band, *np.moveaxis(values, 2, 0)]).view(np.int64)
+        return chained([band, *np.moveaxis(values, 2, 0)]).view(np.int64)
 
 
 def signed(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -11,38 +11,41 @@ segmentation:
   the merges in order of rank, which gives the same pieces as the SentencePiece
   library.
 
+Words of extraordinary length skip the lattice: a heap of merges, or Viterbi
+along the word, gives the same pieces in memory that grows with the word alone.
+
 Documents are then put together from their words.  The most frequent words are
-sent to every executor, up to a fixed number; rarer ones are joined to the
+sent to every executor, up to a fixed size; rarer ones are joined to the
 documents that hold them.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from emporia.llm.hashing import SpanHashes
 from emporia.llm.storage import stored, text_key
 from emporia.sources.feeds import read_table
 
 SPACE = "▁"
-CACHED_WORDS = 5_000_000
+CACHED_BYTES = 128 << 20
+"""So much of the piece ids of words is held by every task."""
+FOLDED = 256
+"""Words of up to so many characters go through the lattice."""
 _HELD_WORDS = 200_000
-_ROWS = 512
-#: What stands between spaces, with the spaces before it.
-_SPACED = rf"{SPACE}*[^{SPACE}]+|{SPACE}+"
+_PORTION = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -66,15 +69,41 @@ class PieceVocabulary:
         return cls(pieces, [named[f"<0x{b:02X}>"] for b in range(256)] if named else [], model.unk_id(),
                    all(s == int(s) for _, _, s in pieces))
 
-    def splitter(self) -> Callable[[str], list[str]]:
-        """A function that cuts a run without inner spaces into words, which no piece spans."""
-        joined = {pair for p, _, _ in self.pieces for pair in zip(p, p[1:])}
 
-        def split(run: str) -> list[str]:
-            ends = [i for i, pair in enumerate(zip(run, run[1:]), 1) if pair not in joined]
-            return [run[a:b] for a, b in zip([0, *ends], [*ends, len(run)])] if ends else [run]
+class WordCutter:
+    """Cuts texts into words at places that no piece spans."""
+
+    def __init__(self, vocabulary: PieceVocabulary):
+        pairs = {pair for p, _, _ in vocabulary.pieces for pair in zip(p, p[1:])}
+        left, right = np.array([[ord(a), ord(b)] for a, b in pairs], np.uint32).reshape(-1, 2).T
+        # Neighbours that stand together in a piece, by hash: where others share a place, words are longer than need be.
+        self.joined = np.zeros(1 << 22, bool)
+        self.joined[self._place(left, right)] = True
+
+    @staticmethod
+    def _place(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(10)
+
+    def cut(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(signs, ends, words)``: the characters of all texts, where words begin and end, and each text's first word."""
+        signs = np.frombuffer("".join(map(marked, texts)).encode("utf-32-le", "surrogatepass"), np.uint32)
+        until = np.cumsum([0, *(len(t) + 1 if t else 0 for t in texts)])
+        begins = np.ones(len(signs) + 1, bool)
+        space = signs == ord(SPACE)
+        begins[1:-1] = ~self.joined[self._place(signs[:-1], signs[1:])] | space[1:] & ~space[:-1]
+        begins[until] = True
+        ends = np.flatnonzero(begins)
+        return signs, ends, np.searchsorted(ends, until)
 
-        return split
+
+def _portions(texts: list[str | None]) -> Iterator[slice]:
+    """Neighbouring texts of about two million characters together."""
+    start, size = 0, 0
+    for i, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size >= _PORTION or i == len(texts):
+            yield slice(start, i)
+            start, size = i, 0
 
 
 def marked(text: str | None) -> str:
@@ -84,25 +113,29 @@ def marked(text: str | None) -> str:
 
 def word_counts(documents: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """``(word, n)`` over all texts."""
-    split = vocabulary.splitter()
+    cutter = WordCutter(vocabulary)
 
-    def totals_of(runs: Counter) -> pa.RecordBatch:
-        words = Counter()
-        for run, n in runs.items():
-            for word in split(run):
-                words[word] += n
-        return pa.RecordBatch.from_pydict({"word": list(words), "n": list(words.values())})
+    def batch_of(totals: dict[int, list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": [w for w, _ in totals.values()], "n": [n for _, n in totals.values()]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spaced, runs = re.compile(_SPACED), Counter()
+        hashes, totals = SpanHashes(), {}
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                runs.update(spaced.findall(marked(text)))
-                if len(runs) > _HELD_WORDS:
-                    yield totals_of(runs)
-                    runs.clear()
-        if runs:
-            yield totals_of(runs)
+            texts = batch["text"].to_pylist()
+            for portion in _portions(texts):
+                signs, ends, _ = cutter.cut(texts[portion])
+                found, first, counts = np.unique(hashes.of(signs, ends[:-1], ends[1:]), return_index=True, return_counts=True)
+                text = signs.tobytes().decode("utf-32-le", "surrogatepass")
+                for word, a, b, n in zip(found.tolist(), ends[first].tolist(), ends[first + 1].tolist(), counts.tolist()):
+                    if word in totals:
+                        totals[word][1] += n
+                    else:
+                        totals[word] = [text[a:b], n]
+                if len(totals) > _HELD_WORDS:
+                    yield batch_of(totals)
+                    totals.clear()
+        if totals:
+            yield batch_of(totals)
 
     totals = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     # A lattice is many times larger than its word, so words are spread over all partitions however small they are.
@@ -169,15 +202,61 @@ def _lattice(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     return matched.groupBy("word", "n").agg(F.collect_list(edge).alias("edges"))
 
 
+def merged_sizes(word: str, ranks: dict[str, float]) -> list[int]:
+    """The sizes of a word's pieces after merging neighbours by rank, the first of equal ones first."""
+    size, before = [1] * len(word), list(range(-1, len(word) - 1))
+    merges = [(ranks[p], i, 2) for i in range(len(word) - 1) if (p := word[i:i + 2]) in ranks]
+    heapify(merges)
+    while merges:
+        _, at, both = heappop(merges)
+        after = at + size[at]
+        # A merge is out of date if one of its two pieces is gone or has grown.
+        if not size[at] or after >= len(word) or size[at] + size[after] != both:
+            continue
+        size[at], size[after] = both, 0
+        if at + both < len(word):
+            before[at + both] = at
+        for left in (before[at], at):
+            right = left + size[left]
+            if left >= 0 and right < len(word) and (p := word[left:right + size[right]]) in ranks:
+                heappush(merges, (ranks[p], left, len(p)))
+    return [s for s in size if s]
+
+
+def best_sizes(word: str, scores: dict[str, float], unknown: float) -> list[int]:
+    """The sizes of a word's pieces on the path with the highest total score."""
+    longest, total, size = max(map(len, scores), default=1), [0.0], [0]
+    for end in range(1, len(word) + 1):
+        score, k = max((total[end - k] + scores.get(word[end - k:end], unknown), -k) for k in range(1, min(longest, end) + 1)
+                       if k == 1 or word[end - k:end] in scores)
+        total.append(score)
+        size.append(-k)
+    sizes, end = [], len(word)
+    while end:
+        sizes.append(size[end])
+        end -= size[end]
+    return sizes[::-1]
+
+
 def segmented(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
-    """``words(word, n)`` with each word's piece ids in ``ids``."""
+    """``words(word, n)`` with each word's piece ids in ``ids`` and its ``hash``."""
     known = {p: i for p, i, _ in vocabulary.pieces}
     byte_ids, unknown_id = vocabulary.byte_ids, vocabulary.unknown_id
 
+    def sizes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = {p: -s if vocabulary.merges else s for p, _, s in vocabulary.pieces}
+        unknown = min(scores.values(), default=0.0) - 10
+        for batch in batches:
+            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
+                sizes = merged_sizes(word, scores) if vocabulary.merges else best_sizes(word, scores, unknown)
+                cuts = "1" + "".join("0" * (k - 1) + "1" for k in sizes)
+                yield pa.RecordBatch.from_pydict({"word": [word], "n": [n], "cuts": [cuts]})
+
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = SpanHashes()
         for batch in batches:
-            out = []
-            for word, cuts in zip(batch["word"].to_pylist(), batch["cuts"].to_pylist()):
+            out, words = [], batch["word"].to_pylist()
+            for word, cuts in zip(words, batch["cuts"].to_pylist()):
                 ids, start = [], 0
                 for size in map(len, cuts[1:].split("1")[:-1]):
                     piece, start = word[start:start + size + 1], start + size + 1
@@ -186,12 +265,21 @@ def segmented(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
                     else:
                         ids.extend([byte_ids[b] for b in piece.encode()] if byte_ids else [unknown_id])
                 out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(out, pa.list_(pa.int32()))],
-                                             names=["word", "n", "ids"])
+            ends = np.cumsum([0, *map(len, words)])
+            signs = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+            yield pa.RecordBatch.from_arrays(
+                [batch["word"], batch["n"], pa.array(out, pa.list_(pa.int32())), pa.array(hashes.of(signs, ends[:-1], ends[1:]).view(np.int64))],
+                names=["word", "n", "ids", "hash"])
+
+    fold, short = _merged if vocabulary.merges else _best_path, F.length("word") <= FOLDED
+    cut = _lattice(words.where(short), vocabulary).select("word", "n", fold(F.col("edges"), F.length("word")).alias("cuts"))
+    long = words.where(~short).select("word", "n").mapInArrow(sizes_of, "word string, n long, cuts string")
+    return cut.unionByName(long).mapInArrow(named, "word string, n long, ids array<int>, hash long")
+
 
-    fold = _merged if vocabulary.merges else _best_path
-    cut = _lattice(words, vocabulary).select("word", "n", fold(F.col("edges"), F.length("word")).alias("cuts"))
-    return cut.mapInArrow(named, "word string, n long, ids array<int>")
+def _taken(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` from ``begin`` on, one after the other."""
+    return values[np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)]
 
 
 class WordTable:
@@ -200,30 +288,34 @@ class WordTable:
     def __init__(self, hashes: np.ndarray, ends: np.ndarray, ids: np.ndarray):
         self.hashes, self.ends, self.ids = hashes, ends, ids
 
-    def find(self, words: list[str]) -> list[bytes | None]:
-        """The ids of each word as bytes, None where the table lacks it."""
-        sought = np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass"), 42) for w in words), np.uint64,
-                             len(words)).view(np.int64)
-        at = np.searchsorted(self.hashes, sought)
-        there = at < len(self.hashes)
-        there[there] = self.hashes[at[there]] == sought[there]
-        begin, end = np.where(there, self.ends[np.where(there, at, 0)], 0), np.where(there, self.ends[np.where(there, at + 1, 0)], 0)
-        return [self.ids[b:e].tobytes() if ok else None for ok, b, e in zip(there.tolist(), begin.tolist(), end.tolist())]
+    @classmethod
+    def of(cls, hashes: pa.Array, lists: pa.Array) -> WordTable:
+        order = np.argsort(hashes.to_numpy(), kind="stable")
+        lists = lists.take(pa.array(order))
+        sizes = lists.value_lengths().to_numpy()
+        return cls(hashes.to_numpy()[order], np.concatenate(([0], np.cumsum(sizes))), lists.flatten().to_numpy().astype(np.int32))
+
+    def find(self, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes the table holds, and where."""
+        at = np.minimum(np.searchsorted(self.hashes, sought), max(len(self.hashes) - 1, 0))
+        return (self.hashes[at] == sought if len(self.hashes) else np.zeros(len(sought), bool)), at
+
+    def taken(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of the words at these places, and how many each has."""
+        size = self.ends[at + 1] - self.ends[at]
+        return _taken(self.ids, self.ends[at], size), size
 
 
 def _frequent(words: DataFrame, most: int) -> tuple[tuple, int]:
-    """The arrays of a ``WordTable`` of up to ``most`` words, and the count from which a word is in it."""
-    sizes = dict(words.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().collect())  # 64 rows at most
+    """The arrays of a ``WordTable`` of up to ``most`` bytes, and the count from which a word is in it."""
+    sizes = dict(words.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).agg(
+        F.sum(F.size("ids") * 4 + 16)).collect())  # 64 rows at most
     power = max(sizes, default=0) + 1
     while power > 0 and sum(n for p, n in sizes.items() if p >= power - 1) <= most:
         power -= 1
-    table = words.where(F.col("n") >= 1 << power).select(F.xxhash64("word").alias("hash"), "ids").toArrow().combine_chunks()
-    hashes = table["hash"].to_numpy()
-    order = np.argsort(hashes, kind="stable")
-    lists = table["ids"].combine_chunks().take(order) if len(order) else None
-    ids = lists.flatten().to_numpy().astype(np.int32) if lists is not None else np.zeros(0, np.int32)
-    ends = lists.value_lengths().to_numpy() if lists is not None else np.zeros(0, np.int64)
-    return (hashes[order], np.concatenate(([0], np.cumsum(ends))), ids), 1 << power
+    table = words.where(F.col("n") >= 1 << power).select("hash", "ids").toArrow().combine_chunks()
+    table = WordTable.of(*(table[c].combine_chunks() for c in ("hash", "ids")))
+    return (table.hashes, table.ends, table.ids), 1 << power
 
 
 def _spelling(vocabulary: PieceVocabulary) -> dict[int, bytes]:
@@ -258,59 +350,70 @@ def _spelled_texts(ids: np.ndarray, ends: np.ndarray, flat: np.ndarray, place: n
     return pa.StringArray.from_buffers(len(used), pa.py_buffer(offsets), pa.py_buffer(spelled))
 
 
-def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_words: int = CACHED_WORDS,
+def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_bytes: int = CACHED_BYTES,
             decoded_as: str | None = None) -> DataFrame:
-    """``documents`` with the piece ids of ``text`` in ``piece_ids``, for texts of any length.
+    """``documents`` with the piece ids of ``text`` in ``piece_ids``, for texts and words of any length.
 
     NULL and empty texts have no pieces.  With ``decoded_as``, a column of that
     name holds the text that the ids stand for.  Columns of these names are
     replaced.
     """
     words = stored(segmented(word_counts(documents, vocabulary), vocabulary), "words")
-    arrays, least = _frequent(words, cached_words)
-    shared, split = documents.sparkSession.sparkContext.broadcast(arrays), vocabulary.splitter()
+    arrays, least = _frequent(words, cached_bytes)
+    shared, cutter = documents.sparkSession.sparkContext.broadcast(arrays), WordCutter(vocabulary)
     spelling = _flat_spelling(vocabulary)
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, spaced = WordTable(*shared.value), re.compile(_SPACED)
+        table, hashes = WordTable(*shared.value), SpanHashes()
         for batch in batches:
-            for key, text in zip(batch["text_key"].to_pylist(), batch["text"].to_pylist()):
-                found = list({word for run in set(spaced.findall(marked(text))) for word in split(run)})
-                if rare := [w for w, ids in zip(found, table.find(found)) if ids is None]:
-                    yield pa.RecordBatch.from_pydict({"text_key": [key] * len(rare), "word": rare})
+            texts, keys = batch["text"].to_pylist(), batch["text_key"].to_pylist()
+            for portion in _portions(texts):
+                signs, ends, first = cutter.cut(texts[portion])
+                found = hashes.of(signs, ends[:-1], ends[1:]).view(np.int64)
+                rare = np.flatnonzero(~table.find(found)[0])
+                text = np.searchsorted(first, rare, "right") - 1 + portion.start
+                pairs = list(set(zip(text.tolist(), found[rare].tolist())))
+                yield pa.RecordBatch.from_pydict({"text_key": pa.array([keys[t] for t, _ in pairs], pa.string()),
+                                                  "hash": pa.array([h for _, h in pairs], pa.int64())})
 
     kept = [c for c in documents.columns if c not in ("piece_ids", decoded_as)]
     sent = kept if "text" in kept else [*kept, "text"]
-    rows = documents.select(F.struct(*sent).alias("row"), F.lit(None).cast("array<struct<word:string,ids:array<int>>>").alias("rare"))
+    rows = documents.select(F.struct(*sent).alias("row"), F.lit(None).cast("array<struct<hash:long,ids:array<int>>>").alias("rare"))
     if least > 1:
-        rare = (documents.select("text", text_key().alias("text_key")).mapInArrow(missing, "text_key string, word string")
-                .distinct().join(words.where(F.col("n") < least), "word")
-                .groupBy("text_key").agg(F.collect_list(F.struct("word", "ids")).alias("rare")))
+        rare = (documents.select("text", text_key().alias("text_key")).mapInArrow(missing, "text_key string, hash long")
+                .distinct().join(words.where(F.col("n") < least), "hash")
+                .groupBy("text_key").agg(F.collect_list(F.struct("hash", "ids")).alias("rare")))
         rows = rows.select("row", text_key(F.col("row.text")).alias("text_key")).join(rare, "text_key", "left").select("row", "rare")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, spaced, held = WordTable(*shared.value), re.compile(_SPACED), {}
+        table, hashes = WordTable(*shared.value), SpanHashes()
         for batch in batches:
-            for at in range(0, batch.num_rows, _ROWS):
-                part, out = batch.slice(at, _ROWS), []
+            texts = batch["row"].field(sent.index("text")).to_pylist()
+            for portion in _portions(texts):
+                part = batch.slice(portion.start, portion.stop - portion.start)
+                signs, ends, first = cutter.cut(texts[portion])
+                found, place = np.unique(hashes.of(signs, ends[:-1], ends[1:]).view(np.int64), return_inverse=True)
+                there, at = table.find(found)
+                ids, size = table.taken(at[there])
+                if not there.all():
+                    listed = part["rare"].flatten()
+                    others = WordTable.of(listed.field("hash"), listed.field("ids"))
+                    known, at = others.find(found[~there])
+                    if not known.all():
+                        raise LookupError("a word has no pieces: the documents changed while they were encoded")
+                    (more, sizes), frequent = others.taken(at), size
+                    size, ids = np.empty(len(found), np.int64), np.concatenate((ids, more))
+                    size[there], size[~there] = frequent, sizes
+                # The ids of frequent words stand first, then those of rare ones.
+                order = np.argsort(~there, kind="stable")
+                start = np.empty(len(found), np.int64)
+                start[order] = np.cumsum(size[order]) - size[order]
+                until = np.concatenate(([0], np.cumsum(size[place])))[first].astype(np.int32)
+                ids = _taken(ids, start[place], size[place])
                 columns = part["row"].flatten()
-                for text, rare in zip(columns[sent.index("text")], part["rare"]):
-                    found = spaced.findall(marked(text.as_py()))
-                    ids = list(map(held.get, found))
-                    if None in ids:
-                        new = {run: split(run) for run in set(found) if run not in held}
-                        words = list({word for cut in new.values() for word in cut})
-                        known = dict(zip(words, table.find(words)))
-                        known.update((r["word"], np.asarray(r["ids"], np.int32).tobytes()) for r in rare.as_py() or ())
-                        held.update((run, b"".join(map(known.__getitem__, cut))) for run, cut in new.items())
-                        ids = list(map(held.__getitem__, found))
-                    out.append(np.frombuffer(b"".join(ids), np.int32))
-                    if len(held) > _HELD_WORDS:
-                        held.clear()
-                ends, ids = np.cumsum([0, *map(len, out)], dtype=np.int32), np.concatenate(out)
-                columns = [*columns[:len(kept)], pa.ListArray.from_arrays(ends, ids)]
+                columns = [*columns[:len(kept)], pa.ListArray.from_arrays(until, ids)]
                 if decoded_as:
-                    columns.append(_spelled_texts(ids, ends, *spelling))
+                    columns.append(_spelled_texts(ids, until, *spelling))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     schema = StructType([*(documents.schema[c] for c in kept), StructField("piece_ids", ArrayType(IntegerType())),

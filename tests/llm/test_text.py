@@ -65,7 +65,7 @@ def test_pieces_equal_the_library(spark):
     texts = ["x  y\n\nz 你好 ½². café 🎉 don't 12345", "", None, " ", "a" * 300 + " \t b", "́x y", *(" " * i + "a" for i in range(1, 40)),
              "The quick brown fox jumps, again and again: over_the lazy dog's (tail)."]
     documents = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
-    for cached in (pieces.CACHED_WORDS, 3):  # with 3, most words take the join
+    for cached in (pieces.CACHED_BYTES, 99):  # with 99, most words take the join
         got = (pieces.encoded(documents, vocabulary, cached, decoded_as="spelled")
                .withColumn("back", pieces.decoded("piece_ids", vocabulary)).collect())
         assert len(got) == len(texts)
@@ -75,6 +75,26 @@ def test_pieces_equal_the_library(spark):
     assert pieces.encoded(documents.limit(0), vocabulary).count() == 0
 
 
+def test_very_long_words_equal_the_library(spark):
+    path, rng = pieces.vocabulary_path(), random.Random(4)
+    vocabulary, library = pieces.PieceVocabulary.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["a" * 1_000_000, "".join(rng.choices("etaoin", k=1_000_000)), "x " + "the" * 300 + " y", "\u2581" * 700 + " " * 700,
+             *("".join(rng.choices("abcdefgh", k=k)) for k in (254, 255, 256, 257, 3000))]
+    documents = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    for row in pieces.encoded(documents, vocabulary).collect():
+        assert row.piece_ids == library.encode(row.text)
+
+
+def test_long_unigram_words_equal_the_lattice(spark, monkeypatch):
+    rng = random.Random(3)
+    scores = {"".join(p): -rng.uniform(1, 9) for n in (1, 2, 3) for p in product("ab", repeat=n)}
+    vocabulary = pieces.PieceVocabulary([(p, i, s) for i, (p, s) in enumerate(scores.items())], [], 99, False)
+    words = spark.createDataFrame([("".join(rng.choice("ab?") for _ in range(n)), 1) for n in range(1, 30)], "word string, n long")
+    by_lattice = {r.word: r.ids for r in pieces.segmented(words, vocabulary).collect()}
+    monkeypatch.setattr(pieces, "FOLDED", 0)
+    assert {r.word: r.ids for r in pieces.segmented(words, vocabulary).collect()} == by_lattice
+
+
 def test_unigram_words_take_the_best_path(spark):
     rng = random.Random(2)
     scores = {"".join(p): -rng.uniform(1, 9) for n in (1, 2, 3) for p in product("ab", repeat=n)}
