@@ -34,6 +34,15 @@ def _coerce(text: Column, dtype: DataType) -> Column:
     return F.lit(None).cast(dtype)
 
 
+def computed_once(df: DataFrame, value: Column, out: str) -> DataFrame:
+    """Add column ``out``, computed once for each row.
+
+    The optimizer copies a column's expression into every filter on it, so a
+    costly one would run again for each.  It does not look into a generator.
+    """
+    return df.select("*", F.explode_outer(F.array(value)).alias(out))
+
+
 def parse_object(df: DataFrame, text: str, schema: StructType, out: str) -> DataFrame:
     """Add column ``out``: ``text`` parsed into ``schema`` if it is a JSON object.
 
@@ -43,7 +52,7 @@ def parse_object(df: DataFrame, text: str, schema: StructType, out: str) -> Data
     """
     strict = F.from_json(F.col(text), _with_corrupt(schema), _OPTIONS)
     tmp = f"__{out}_strict"
-    df = df.withColumn(tmp, strict)
+    df = computed_once(df, strict, tmp)
     ok = F.col(tmp).isNotNull() & F.col(f"{tmp}.{CORRUPT}").isNull()
     loose = F.from_json(F.col(text), _with_corrupt(_as_text(schema)), _OPTIONS)
     loose_ok = loose.isNotNull() & loose.getField(CORRUPT).isNull()
@@ -52,14 +61,25 @@ def parse_object(df: DataFrame, text: str, schema: StructType, out: str) -> Data
     return df.withColumn(out, F.when(ok, typed).when(loose_ok, fixed)).drop(tmp)
 
 
+#: An escaped control character, as it stands in JSON text and in a replacement.
+DECIMAL_MARK = r"\\u0001"
 #: What comes before a number with a fraction or exponent (strings, whole numbers, marks), and that number.
 _DECIMAL = (r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\-0-9]++|-?[0-9]++(?![.eE]))*+)'
             r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+)(?![0-9.eE+\-])')
 
 
-def exact_decimals(text: Column) -> Column:
-    """JSON text with every decimal number as a string, so that readers keep ``20.00`` as written."""
-    return F.regexp_replace(text, _DECIMAL, '$1"$2"')
+def exact_decimals(text: Column, mark: str = "") -> Column:
+    """JSON text with every decimal number as a string, so that readers keep ``20.00`` as written.
+
+    ``mark`` is put before the number, to tell it from other strings.
+    """
+    return F.regexp_replace(text, _DECIMAL, f'$1"{mark}$2"')
+
+
+def unmarked_decimals(values: Column) -> Column:
+    """A map of texts read from marked JSON (``mark`` ``DECIMAL_MARK``), with its decimals as they were written."""
+    return F.transform_values(values, lambda k, v: F.regexp_replace(
+        F.regexp_replace(v, "^\x01", ""), r'"\\u0001([^"]*)"', "$1"))
 
 
 def text_reason(text: Column, is_object: Column) -> Column:

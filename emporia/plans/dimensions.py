@@ -201,7 +201,7 @@ def order_detail_enriched(spark: SparkSession, root: str, database: str = DEFAUL
     from emporia.plans.facts import order_line_facts, ORDER_TABLES
     from emporia.sources.changes import shop_changes
     raw = read_feed(spark, root, "topic_db")
-    lines = order_line_facts(materialized(shop_changes(raw, database, ORDER_TABLES)))
+    lines = order_line_facts(materialized(shop_changes(raw, database, ORDER_TABLES), "table"))
     lines = lines.select("id", "sku_id", "province_id")
     dims = dim_maintenance(spark, root, database)
     return enrich_lines(lines, dims).select("id", "sku_id", "province_id", "sku_name", "spu_id", "tm_id",

@@ -157,7 +157,7 @@ def _attached(base: DataFrame, extras: DataFrame, columns: list[str], retention_
 @written_to("order-lines", key=["id"])
 def fact_order_detail(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Order lines with header, promotion and coupon, keyed by line id."""
-    changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database, ORDER_TABLES))
+    changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database, ORDER_TABLES), "table")
     return order_line_facts(changes)
 
 
@@ -186,7 +186,7 @@ def cancel_facts(changes: DataFrame, lines: DataFrame, retention_ms: int = CANCE
 @written_to("order-lines-cancelled")
 def fact_order_cancel(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Lines of orders cancelled while unpaid, within the retention window."""
-    changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database, ORDER_TABLES))
+    changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database, ORDER_TABLES), "table")
     return cancel_facts(changes, order_line_facts(changes))
 
 
@@ -228,7 +228,7 @@ def fact_payment_success(spark: SparkSession, root: str, database: str = DEFAULT
                          window_ms: tuple[int, int] = PAYMENT_WINDOW_MS) -> DataFrame:
     """Lines of successfully paid orders with the payment method decoded."""
     changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database,
-                                        ORDER_TABLES + ["payment_info"]))
+                                        ORDER_TABLES + ["payment_info"]), "table")
     names = code_names(read_table(spark, root, "base_dic"))
     return payment_facts(changes, order_line_facts(changes), names, window_ms)
 
@@ -267,7 +267,7 @@ def refund_facts(changes: DataFrame, names: DataFrame, retention_ms: int = REFUN
 def fact_order_refund(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Refund requests with the order's province and the refund type and reason decoded."""
     changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database,
-                                        ["order_refund_info", "order_info"]))
+                                        ["order_refund_info", "order_info"]), "table")
     return refund_facts(changes, code_names(read_table(spark, root, "base_dic")))
 
 
@@ -302,5 +302,5 @@ def refund_payment_facts(changes: DataFrame, names: DataFrame) -> DataFrame:
 def fact_refund_payment(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Refunds paid out, confirmed by three status changes."""
     changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database,
-                                        ["refund_payment", "order_refund_info", "order_info"]))
+                                        ["refund_payment", "order_refund_info", "order_info"]), "table")
     return refund_payment_facts(changes, code_names(read_table(spark, root, "base_dic")))

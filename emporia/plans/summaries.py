@@ -135,7 +135,7 @@ def dws_order_users(spark: SparkSession, root: str, database: str = DEFAULT_DATA
 
 
 def _enriched_lines(spark: SparkSession, root: str, database: str, zone: str) -> DataFrame:
-    changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database, facts.ORDER_TABLES))
+    changes = materialized(shop_changes(read_feed(spark, root, "topic_db"), database, facts.ORDER_TABLES), "table")
     lines = facts.order_line_facts(changes).withColumnRenamed("sku_name", "line_sku_name")
     enriched = enrich_lines(lines, dim_maintenance(spark, root, database))
     return _dated(enriched, "order_date", zone)

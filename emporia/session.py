@@ -56,20 +56,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialized(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame, by: str | None = None) -> DataFrame:
     """Compute ``df`` once and share it between the branches of one job.
 
     Jobs that join several slices of the same parsed feed would otherwise
-    re-scan and re-parse the feed per slice: the optimizer pushes each
-    slice's filter below the replay collapse, so the slices stop sharing one
-    exchange.  A reliable checkpoint writes ``df`` to the cluster's shared
-    checkpoint folder (it survives executor loss and cuts the lineage) and
-    every branch reads it back.
+    re-scan and re-parse the feed per slice.  The rows are written to the
+    cluster's shared folder, where they survive the loss of executors, and every
+    branch reads the columns it needs.  With ``by``, rows are laid out by that
+    column, and a branch that asks for one value reads no other rows.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "shared-rows")
+    df.write.parquet(path, partitionBy=[by] if by else None)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ship_by_value(module_name: str) -> None:

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from emporia.functions.json import exact_decimals, parse_object, text_reason
+from emporia.functions.json import DECIMAL_MARK, exact_decimals, parse_object, text_reason, unmarked_decimals
 from emporia.functions.numbers import int_value
 
 _S = StringType()
@@ -34,6 +34,9 @@ CHANGE_SCHEMA = StructType([
     StructField("old", MapType(_S, _S)),
 ])
 
+#: A row image with an array or object among its values (or a bracket in a text, which does no harm).
+_NESTED = r'"(?:data|old)"\s*:\s*\{[^\[\]{}]*+[\[{]'
+
 CHANGE_COLUMNS = ["seq", "database", "table", "type", "ts", "data", "old", "event_time"]
 
 
@@ -65,16 +68,23 @@ def parse_changes(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     ``kafka_ts``) are carried along.
     """
     keep = list(keep)
-    df = parse_object(raw.select("seq", exact_decimals(F.col("value")).alias("value"), *keep), "value", CHANGE_SCHEMA, "c")
+    text = F.col("value")
+    nested = F.coalesce(text.rlike(_NESTED), F.lit(False))
+    text = F.when(nested, exact_decimals(text, DECIMAL_MARK)).otherwise(exact_decimals(text))
+    df = parse_object(raw.select("seq", text.alias("value"), nested.alias("nested"), *keep), "value", CHANGE_SCHEMA, "c")
     ts = int_value(F.col("c.ts"), "bigint")
+
+    def image(field: str) -> Column:
+        return F.when(F.col("nested"), unmarked_decimals(F.col(field))).otherwise(F.col(field))
+
     return df.where(F.col("c").isNotNull()).select(
         "seq",
         F.col("c.database").alias("database"),
         F.col("c.table").alias("table"),
         F.col("c.type").alias("type"),
         ts.alias("ts"),
-        F.col("c.data").alias("data"),
-        F.col("c.old").alias("old"),
+        image("c.data").alias("data"),
+        image("c.old").alias("old"),
         F.timestamp_millis(ts).alias("event_time"),
         *keep,
     )

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from emporia.functions.json import computed_once
+
 FEED_SCHEMA = StructType([
     StructField("seq", LongType()),
     StructField("kafka_partition", IntegerType()),
@@ -82,6 +84,5 @@ def parse_fact_topic(feed: DataFrame, schema: StructType | str) -> DataFrame:
     Fields absent from a message are NULL; tombstones (NULL values, as an
     upsert topic emits for deletes) are dropped.
     """
-    parsed = feed.where(F.col("value").isNotNull()).select(
-        "*", F.from_json("value", schema, {"mode": "PERMISSIVE"}).alias("__f"))
+    parsed = computed_once(feed.where(F.col("value").isNotNull()), F.from_json("value", schema, {"mode": "PERMISSIVE"}), "__f")
     return parsed.where(F.col("__f").isNotNull()).select("__f.*")
