@@ -82,6 +82,33 @@ def unmarked_decimals(values: Column) -> Column:
         F.regexp_replace(v, "^\x01", ""), r'"\\u0001([^"]*)"', "$1"))
 
 
+def text_map(text: Column) -> Column:
+    """A JSON object as a map of each value's text, decimals as written; NULL for other texts."""
+    return unmarked_decimals(F.from_json(exact_decimals(text, DECIMAL_MARK), "map<string,string>"))
+
+
+def value_types(text: Column, field: str | None = None) -> Column:
+    """The JSON type of each value in an object, or in the object under ``field``: string, number, boolean, null, object or array."""
+    typed = F.from_json(text, f"struct<`{field}`:map<string,variant>>")[field] if field else F.from_json(text, "map<string,variant>")
+
+    def name(value: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        return (F.when(value.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+                .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+
+    return F.transform_values(typed, lambda k, v: name(v))
+
+
+def typed_object(values: Column, types: Column) -> Column:
+    """JSON text of a map of texts, each value written as its type says."""
+    def quoted(text: Column) -> Column:
+        return F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
+
+    fields = F.transform(F.map_entries(values), lambda e: F.concat(quoted(e["key"]), F.lit(":"), F.when(e["value"].isNull(), "null").when(
+        F.try_element_at(types, e["key"]) == "string", quoted(e["value"])).otherwise(e["value"])))
+    return F.concat(F.lit("{"), F.array_join(fields, ","), F.lit("}"))
+
+
 def text_reason(text: Column, is_object: Column) -> Column:
     """Why a message is not a JSON object: null, empty, malformed or not_object."""
     return (F.when(text.isNull(), F.lit("null"))

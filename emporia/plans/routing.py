@@ -9,11 +9,14 @@ single map-side pass over the changes after the replay collapse.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia import DEFAULT_ZONE
 from emporia.functions.calendar import local_date
+from emporia.functions.json import text_map, typed_object, value_types
 from emporia.session import run_dir
 from emporia.sinks.topics import read_fan_out, write_fan_out
 from emporia.sources.changes import distinct_messages, of_tables, parse_changes
@@ -31,29 +34,37 @@ def fact_rules_current(spark: SparkSession, root: str) -> DataFrame:
     return current_rules(fact_rule_changes(spark, root), ["source_table", "source_type"], FACT_RULE_FIELDS)
 
 
-def route_facts(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
-    """``(seq, ts, sink_table, data)`` for changes with a live rule at their ``ts``.
+def with_rule(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
+    """Changes whose table and type have a rule: with all its ``versions``, and in ``rule`` the one in force at their ``ts``.
 
-    Changes without a non-empty ``data`` object are dropped and counted in the
-    observation ``routing_missing_data``.
+    ``rule`` is NULL before the first version and after a delete.
     """
     versions = F.broadcast(rule_versions(rule_changes, ["source_table", "source_type"], FACT_RULE_FIELDS)
                            .withColumnRenamed("source_table", "__t").withColumnRenamed("source_type", "__y"))
-    matched = (changes.join(versions, (F.col("table") == F.col("__t")) & (F.col("type") == F.col("__y")), "inner")
-               .withColumn("rule", rule_at("versions", "ts"))
-               .where(F.col("rule").isNotNull() & (F.col("rule.op") != "d")))
+    matched = changes.join(versions, (F.col("table") == F.col("__t")) & (F.col("type") == F.col("__y")), "inner")
+    latest = rule_at("versions", "ts")
+    return matched.drop("__t", "__y").withColumn("rule", F.when(latest["op"] != "d", latest))
+
+
+def route_facts(changes: DataFrame, rule_changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(seq, ts, sink_table, data)`` and the columns in ``keep`` for changes with a live rule at their ``ts``.
+
+    Changes without a non-empty ``data`` object are dropped and counted in the
+    observation ``routing_missing_data``.
+    """
+    matched = with_rule(changes, rule_changes).where(F.col("rule").isNotNull())
     has_data = F.coalesce(F.size("data") > 0, F.lit(False))
     matched = matched.observe("routing_missing_data", F.count(F.when(~has_data, 1)).alias("dropped"))
     return matched.where(has_data).select(
         "seq", "ts", F.col("rule.sink_table").alias("sink_table"),
-        keep_columns(F.col("data"), F.col("rule.sink_columns")).alias("data"))
+        keep_columns(F.col("data"), F.col("rule.sink_columns")).alias("data"), *keep)
 
 
-def _routed(spark: SparkSession, root: str) -> DataFrame:
+def _routed(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> DataFrame:
     rule_changes = fact_rule_changes(spark, root)
     # Only messages of tables with a rule reach the shuffle that drops replays.
     messages = distinct_messages(of_tables(read_feed(spark, root, "topic_db"), rule_changes))
-    return route_facts(parse_changes(messages), rule_changes)
+    return route_facts(parse_changes(messages.withColumn("text", F.col("value")), keep), rule_changes, keep)
 
 
 def routed_fact_volume(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -65,9 +76,10 @@ def routed_fact_volume(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE)
 def fact_routing(spark: SparkSession, root: str) -> DataFrame:
     """Simple facts, each written to the topic that its live rule names and pruned to the rule's columns.
 
-    Returned as the topics' consumers read them.
+    Values keep the JSON types of the source.  Returned as the topics' consumers read them.
     """
     topics = run_dir(spark, "routed-facts")
-    write_fan_out(_routed(spark, root), topics, key="seq")
-    return read_fan_out(spark, topics, "map<string,string>").select(
-        F.col("key").cast("long").alias("seq"), F.col("topic").alias("sink_table"), "data")
+    message = typed_object(F.col("data"), value_types(F.col("text"), "data"))
+    write_fan_out(_routed(spark, root, ["text"]).withColumn("message", message), topics, payload="message", key="seq")
+    return read_fan_out(spark, topics).select(
+        F.col("key").cast("long").alias("seq"), F.col("topic").alias("sink_table"), text_map(F.col("value")).alias("data"))

@@ -13,6 +13,7 @@ from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from emporia.session import run_dir
 from emporia.sources.feeds import parse_fact_topic
@@ -43,9 +44,12 @@ def write_topic(df: DataFrame, path: str | None = None, servers: str | None = No
 
 def fan_out(df: DataFrame, topic_col: str = "sink_table", payload: str = "data", key: str | None = None) -> DataFrame:
     """``(topic, key, value)``: each row's ``payload`` as JSON, addressed to the
-    topic named in ``topic_col``; the topic field itself is not in the message."""
+    topic named in ``topic_col``; the topic field itself is not in the message.
+    A text is taken for a message that is JSON already."""
     name = F.col(key).cast("string") if key else F.lit(None).cast("string")
-    return df.select(F.col(topic_col).alias("topic"), name.alias("key"), F.to_json(F.col(payload), JSON_OPTIONS).alias("value"))
+    is_text = isinstance(df.schema[payload].dataType, StringType)
+    value = F.col(payload) if is_text else F.to_json(F.col(payload), JSON_OPTIONS)
+    return df.select(F.col(topic_col).alias("topic"), name.alias("key"), value.alias("value"))
 
 
 def write_fan_out(df: DataFrame, path: str | None = None, servers: str | None = None,
@@ -58,10 +62,9 @@ def write_fan_out(df: DataFrame, path: str | None = None, servers: str | None =
         records.write.mode("append").partitionBy("topic").parquet(path)
 
 
-def read_fan_out(spark: SparkSession, path: str, payload: str) -> DataFrame:
-    """``(topic, key, data)`` of all topic folders below ``path``; ``data`` is the message read as type ``payload``."""
-    records = spark.read.schema("key string, value string, topic string").parquet(path)
-    return records.select("topic", "key", F.from_json("value", payload).alias("data"))
+def read_fan_out(spark: SparkSession, path: str) -> DataFrame:
+    """``(topic, key, value)`` of all topic folders below ``path``."""
+    return spark.read.schema("key string, value string, topic string").parquet(path)
 
 
 def upsert_records(df: DataFrame, key: Sequence[str], order: str = "seq") -> DataFrame:
