@@ -149,7 +149,7 @@ def dimension_rows(changes: DataFrame, rule_changes: DataFrame, database: str =
     return dimension_view(cells, deletes, table_resets(rule_changes))
 
 
-def _ruled_changes(spark: SparkSession, root: str, rule_changes: DataFrame) -> DataFrame:
+def ruled_changes(spark: SparkSession, root: str, rule_changes: DataFrame) -> DataFrame:
     """Replay-free changes of the tables that any rule names."""
     return parse_changes(distinct_messages(of_tables(read_feed(spark, root, "topic_db"), rule_changes)))
 
@@ -157,7 +157,7 @@ def _ruled_changes(spark: SparkSession, root: str, rule_changes: DataFrame) -> D
 def dim_maintenance(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Every configured dimension table, current after the whole change feed."""
     rule_changes = dim_rule_changes(spark, root)
-    return dimension_rows(_ruled_changes(spark, root, rule_changes), rule_changes, database)
+    return dimension_rows(ruled_changes(spark, root, rule_changes), rule_changes, database)
 
 
 def changed_keys(changes: DataFrame, rule_changes: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -170,7 +170,7 @@ def changed_keys(changes: DataFrame, rule_changes: DataFrame, database: str = DE
 def dim_changed_keys(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Keys of dimension rows made stale by updates and deletes, for cache eviction."""
     rule_changes = dim_rule_changes(spark, root)
-    return changed_keys(_ruled_changes(spark, root, rule_changes), rule_changes, database)
+    return changed_keys(ruled_changes(spark, root, rule_changes), rule_changes, database)
 
 
 def dimension_cells(dims: DataFrame, sink_table: str, cells: list[str], key_alias: str,

@@ -101,12 +101,15 @@ def dws_user_login(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) ->
 
 
 def daily_users(rows: DataFrame, date_col: str, uu: str, new: str) -> DataFrame:
-    """Per day: distinct non-NULL users, and those whose first day it is."""
-    pairs = rows.where(F.col("user_id").isNotNull()).select("user_id", date_col).distinct()
-    first = pairs.groupBy("user_id").agg(F.min(date_col).alias("__first"))
-    counted = pairs.join(first, "user_id")
+    """Per day: distinct users, and those whose first day it is.
+
+    Rows without a user count for their day, which may so have no users.
+    """
+    pairs = rows.select("user_id", date_col).distinct()
+    first = pairs.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min(date_col).alias("__first"))
+    counted = pairs.join(first, "user_id", "left")
     return counted.groupBy(date_col).agg(
-        F.count("*").alias(uu), F.count(F.when(F.col(date_col) == F.col("__first"), 1)).alias(new))
+        F.count("user_id").alias(uu), F.count(F.when(F.col(date_col) == F.col("__first"), 1)).alias(new))
 
 
 def _dated(rows: DataFrame, name: str, zone: str) -> DataFrame:
