@@ -109,6 +109,12 @@ def typed_object(values: Column, types: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(fields, ","), F.lit("}"))
 
 
+def is_object(text: Column) -> Column:
+    """Whether a text is a whole JSON object; false for NULL."""
+    parsed = F.from_json(text, f"struct<{CORRUPT} string>", _OPTIONS)
+    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+
+
 def text_reason(text: Column, is_object: Column) -> Column:
     """Why a message is not a JSON object: null, empty, malformed or not_object."""
     return (F.when(text.isNull(), F.lit("null"))

@@ -8,6 +8,8 @@ or action records.  Page records drop their error, display and action parts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,18 +55,18 @@ def page_records(logs: DataFrame) -> DataFrame:
         int_value(p.getItem("during_time"), "bigint").alias("during_time"), "ts")
 
 
-def start_records(logs: DataFrame) -> DataFrame:
+def start_records(logs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     s = F.col("start")
     return logs.where(s.isNotNull()).select(
         "seq", s.getItem("entry").alias("entry"),
         *[int_value(s.getItem(k), "bigint").alias(k)
-          for k in ["loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms"]])
+          for k in ["loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms"]], *keep)
 
 
-def error_records(logs: DataFrame) -> DataFrame:
+def error_records(logs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     e = F.col("err")
     return logs.where(e.isNotNull()).select(
-        "seq", int_value(e.getItem("error_code"), "bigint").alias("error_code"), e.getItem("msg").alias("msg"))
+        "seq", int_value(e.getItem("error_code"), "bigint").alias("error_code"), e.getItem("msg").alias("msg"), *keep)
 
 
 def display_records(logs: DataFrame) -> DataFrame:

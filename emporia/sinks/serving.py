@@ -19,15 +19,14 @@ _LABEL = re.compile(r"^[A-Za-z0-9_.-]+$")
 class ServingTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        # An append without rows: a table without loads is no error, and any error is a real one.
+        spark.createDataFrame([], "label string").write.mode("append").parquet(self._labels_path())
 
     def _labels_path(self) -> str:
         return f"{self.root}/_labels"
 
     def labels(self) -> set[str]:
-        try:
-            return {r.label for r in self.spark.read.parquet(self._labels_path()).select("label").collect()}
-        except Exception:
-            return set()
+        return {r.label for r in self.spark.read.schema("label string").parquet(self._labels_path()).collect()}
 
     def load(self, df: DataFrame, label: str) -> bool:
         """Write ``df`` under ``label``; False (and no write) if the label is known."""

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from emporia.functions.json import DECIMAL_MARK, exact_decimals, parse_object, text_reason, unmarked_decimals
+from emporia.functions.json import DECIMAL_MARK, exact_decimals, is_object, parse_object, text_reason, unmarked_decimals
 from emporia.functions.numbers import int_value
 
 _S = StringType()
@@ -96,9 +96,7 @@ def observe_unparseable(raw: DataFrame, name: str = "unparseable_messages") -> D
     The count is published as the named observation ``name`` (batch) or in the
     streaming query's progress.
     """
-    obj = F.from_json("value", "struct<_corrupt string>", {"columnNameOfCorruptRecord": "_corrupt"})
-    bad = F.col("value").isNull() | obj.isNull() | obj.getField("_corrupt").isNotNull()
-    return raw.observe(name, F.count(F.when(bad, 1)).alias("unparseable"))
+    return raw.observe(name, F.count_if(~is_object(F.col("value"))).alias("unparseable"))
 
 
 def shop_changes(raw: DataFrame, database: str, tables: Iterable[str] | None = None,
@@ -132,7 +130,4 @@ def transitions(changes: DataFrame, table: str, column: str, to: str, source: st
 
 def quarantine_reason(df: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL for JSON objects) to a feed with ``value``."""
-    obj = F.from_json("value", "struct<_corrupt string>",
-                      {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
-    is_object = obj.isNotNull() & obj.getField("_corrupt").isNull()
-    return df.withColumn("reason", text_reason(F.col("value"), is_object))
+    return df.withColumn("reason", text_reason(F.col("value"), is_object(F.col("value"))))
