@@ -62,9 +62,10 @@ def write_fan_out(df: DataFrame, path: str | None = None, servers: str | None =
         records.write.mode("append").partitionBy("topic").parquet(path)
 
 
-def read_fan_out(spark: SparkSession, path: str) -> DataFrame:
-    """``(topic, key, value)`` of all topic folders below ``path``."""
-    return spark.read.schema("key string, value string, topic string").parquet(path)
+def read_fan_out(spark: SparkSession, path: str, payload: str | None = None) -> DataFrame:
+    """``(topic, key, value)`` of all topic folders below ``path``, or ``data`` for ``value``: the message read as type ``payload``."""
+    records = spark.read.schema("key string, value string, topic string").parquet(path)
+    return records.select("topic", "key", F.from_json("value", payload).alias("data")) if payload else records
 
 
 def upsert_records(df: DataFrame, key: Sequence[str], order: str = "seq") -> DataFrame:
