@@ -37,6 +37,7 @@ BANDS, BAND_BINS = 50, 6
 STAR = 512
 """So many documents at most are compared with one copy of a star's centre."""
 _ROWS = 256
+_RARITY_BITS = 18
 
 
 class ShingleSets:
@@ -176,10 +177,10 @@ def sharing_rare_shingles(nodes: DataFrame, texts: DataFrame, shingle_words: int
     fixed size; it affects the number of pairs, never whether one is found.
     """
     rows = texts.join(nodes, "node").select("node", "root", "outside", "text")
-    bits = np.uint64(64 - 20)
+    bits = np.uint64(64 - _RARITY_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, total = ShingleSets(shingle_words), np.zeros(1 << 20, np.int64)
+        shingles, total = ShingleSets(shingle_words), np.zeros(1 << _RARITY_BITS, np.int64)
         for batch in batches:
             for found in shingles.of(batch["text"]):
                 np.add.at(total, found >> bits, 1)
@@ -187,7 +188,7 @@ def sharing_rare_shingles(nodes: DataFrame, texts: DataFrame, shingle_words: int
         yield pa.RecordBatch.from_pydict({"place": used, "n": total[used]})
 
     counts = rows.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    common = np.zeros(1 << 20, np.int64)
+    common = np.zeros(1 << _RARITY_BITS, np.int64)
     common[counts["place"]] = counts["n"]
     shared = nodes.sparkSession.sparkContext.broadcast(common)
 
@@ -255,8 +256,8 @@ def _linked(nodes: DataFrame, documents: DataFrame, shingle_words: int, least_pe
             "outside", F.col("root") != F.col("centre.root")), "mixed-buckets")
         outside = met.where("outside")
         found = outside.agg(F.count("*").alias("n"), F.sum("size").alias("pairs")).first()
-        # Stars go on as long as they join groups fast.
-        few = (found["pairs"] or 0) <= first
+        # Stars go on as long as they join groups fast, unless so few pairs are left that a further star costs more.
+        few = (found["pairs"] or 0) <= 10 * first
         if turn and (few or found["n"] * 2 > left):
             break
         pairs = outside.where(near("n_shingles", "centre.n_shingles")).select(
