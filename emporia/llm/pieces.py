@@ -30,6 +30,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ CACHED_BYTES = 128 << 20
 FOLDED = 256
 """Words of up to so many characters go through the lattice."""
 _HELD_WORDS = 200_000
-_PORTION = 1 << 21
+_PORTION = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -96,14 +97,15 @@ class WordCutter:
         return signs, ends, np.searchsorted(ends, until)
 
 
-def _portions(texts: list[str | None]) -> Iterator[slice]:
-    """Neighbouring texts of about two million characters together."""
-    start, size = 0, 0
-    for i, text in enumerate(texts, 1):
-        size += len(text or "")
-        if size >= _PORTION or i == len(texts):
-            yield slice(start, i)
-            start, size = i, 0
+def _portions(texts: pa.Array) -> Iterator[tuple[slice, list[str | None]]]:
+    """Neighbouring texts of about half a million characters together, with their place."""
+    until = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        before = until[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(until, before + _PORTION, "right")))
+        yield slice(start, stop), texts.slice(start, stop - start).to_pylist()
+        start = stop
 
 
 def marked(text: str | None) -> str:
@@ -121,9 +123,8 @@ def word_counts(documents: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, totals = SpanHashes(), {}
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for portion in _portions(texts):
-                signs, ends, _ = cutter.cut(texts[portion])
+            for _, texts in _portions(batch["text"]):
+                signs, ends, _ = cutter.cut(texts)
                 found, first, counts = np.unique(hashes.of(signs, ends[:-1], ends[1:]), return_index=True, return_counts=True)
                 text = signs.tobytes().decode("utf-32-le", "surrogatepass")
                 for word, a, b, n in zip(found.tolist(), ends[first].tolist(), ends[first + 1].tolist(), counts.tolist()):
@@ -137,9 +138,7 @@ def word_counts(documents: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
         if totals:
             yield batch_of(totals)
 
-    totals = documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    # A lattice is many times larger than its word, so words are spread over all partitions however small they are.
-    return totals.repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
+    return documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _merged(edges: Column, length: Column) -> Column:
@@ -272,7 +271,9 @@ def segmented(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
                 names=["word", "n", "ids", "hash"])
 
     fold, short = _merged if vocabulary.merges else _best_path, F.length("word") <= FOLDED
-    cut = _lattice(words.where(short), vocabulary).select("word", "n", fold(F.col("edges"), F.length("word")).alias("cuts"))
+    # A lattice is many times larger than its word, so words are spread over all partitions however small they are.
+    spread = words.where(short).repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
+    cut = _lattice(spread, vocabulary).select("word", "n", fold(F.col("edges"), F.length("word")).alias("cuts"))
     long = words.where(~short).select("word", "n").mapInArrow(sizes_of, "word string, n long, cuts string")
     return cut.unionByName(long).mapInArrow(named, "word string, n long, ids array<int>, hash long")
 
@@ -358,7 +359,7 @@ def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_bytes: int
     name holds the text that the ids stand for.  Columns of these names are
     replaced.
     """
-    words = stored(segmented(word_counts(documents, vocabulary), vocabulary), "words")
+    words = stored(segmented(stored(word_counts(documents, vocabulary), "word-counts"), vocabulary), "words")
     arrays, least = _frequent(words, cached_bytes)
     shared, cutter = documents.sparkSession.sparkContext.broadcast(arrays), WordCutter(vocabulary)
     spelling = _flat_spelling(vocabulary)
@@ -366,9 +367,9 @@ def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_bytes: int
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, hashes = WordTable(*shared.value), SpanHashes()
         for batch in batches:
-            texts, keys = batch["text"].to_pylist(), batch["text_key"].to_pylist()
-            for portion in _portions(texts):
-                signs, ends, first = cutter.cut(texts[portion])
+            keys = batch["text_key"].to_pylist()
+            for portion, texts in _portions(batch["text"]):
+                signs, ends, first = cutter.cut(texts)
                 found = hashes.of(signs, ends[:-1], ends[1:]).view(np.int64)
                 rare = np.flatnonzero(~table.find(found)[0])
                 text = np.searchsorted(first, rare, "right") - 1 + portion.start
@@ -388,10 +389,9 @@ def encoded(documents: DataFrame, vocabulary: PieceVocabulary, cached_bytes: int
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, hashes = WordTable(*shared.value), SpanHashes()
         for batch in batches:
-            texts = batch["row"].field(sent.index("text")).to_pylist()
-            for portion in _portions(texts):
+            for portion, texts in _portions(batch["row"].field(sent.index("text"))):
                 part = batch.slice(portion.start, portion.stop - portion.start)
-                signs, ends, first = cutter.cut(texts[portion])
+                signs, ends, first = cutter.cut(texts)
                 found, place = np.unique(hashes.of(signs, ends[:-1], ends[1:]).view(np.int64), return_inverse=True)
                 there, at = table.find(found)
                 ids, size = table.taken(at[there])
