@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-STRETCH = 1 << 20
+STRETCH = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -34,7 +34,7 @@ class SpanHashes:
         self.powers = _powers(STRETCH)
 
     def of(self, signs: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """A polynomial hash of every span, from running sums over stretches of about a million characters.
+        """A polynomial hash of every span, from running sums over stretches of about a hundred thousand characters.
 
         Spans are in order, not empty and do not overlap.
         """

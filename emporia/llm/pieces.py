@@ -45,8 +45,8 @@ CACHED_BYTES = 128 << 20
 """So much of the piece ids of words is held by every task."""
 FOLDED = 256
 """Words of up to so many characters go through the lattice."""
-_HELD_WORDS = 200_000
-_PORTION = 1 << 19
+_HELD_WORDS = 50_000
+_PORTION = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ class WordCutter:
 
 
 def _portions(texts: pa.Array) -> Iterator[tuple[slice, list[str | None]]]:
-    """Neighbouring texts of about half a million characters together, with their place."""
+    """Neighbouring texts of about a quarter of a million characters together, with their place."""
     until = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(texts):
