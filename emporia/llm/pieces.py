@@ -241,15 +241,12 @@ def segmented(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """``words(word, n)`` with each word's piece ids in ``ids`` and its ``hash``."""
     known = {p: i for p, i, _ in vocabulary.pieces}
     byte_ids, unknown_id = vocabulary.byte_ids, vocabulary.unknown_id
+    scores = {p: -s if vocabulary.merges else s for p, _, s in vocabulary.pieces}
+    unknown = min(scores.values(), default=0.0) - 10
 
-    def sizes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = {p: -s if vocabulary.merges else s for p, _, s in vocabulary.pieces}
-        unknown = min(scores.values(), default=0.0) - 10
-        for batch in batches:
-            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
-                sizes = merged_sizes(word, scores) if vocabulary.merges else best_sizes(word, scores, unknown)
-                cuts = "1" + "".join("0" * (k - 1) + "1" for k in sizes)
-                yield pa.RecordBatch.from_pydict({"word": [word], "n": [n], "cuts": [cuts]})
+    def cuts_of(word: str) -> str:
+        sizes = merged_sizes(word, scores) if vocabulary.merges else best_sizes(word, scores, unknown)
+        return "1" + "".join("0" * (k - 1) + "1" for k in sizes)
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = SpanHashes()
@@ -257,7 +254,7 @@ def segmented(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
             out, words = [], batch["word"].to_pylist()
             for word, cuts in zip(words, batch["cuts"].to_pylist()):
                 ids, start = [], 0
-                for size in map(len, cuts[1:].split("1")[:-1]):
+                for size in map(len, (cuts or cuts_of(word))[1:].split("1")[:-1]):
                     piece, start = word[start:start + size + 1], start + size + 1
                     if piece in known:
                         ids.append(known[piece])
@@ -274,7 +271,7 @@ def segmented(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     # A lattice is many times larger than its word, so words are spread over all partitions however small they are.
     spread = words.where(short).repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
     cut = _lattice(spread, vocabulary).select("word", "n", fold(F.col("edges"), F.length("word")).alias("cuts"))
-    long = words.where(~short).select("word", "n").mapInArrow(sizes_of, "word string, n long, cuts string")
+    long = words.where(~short).select("word", "n", F.lit(None).cast("string").alias("cuts"))
     return cut.unionByName(long).mapInArrow(named, "word string, n long, ids array<int>, hash long")
 
 
