@@ -2,7 +2,8 @@
 
 A conversation is rendered as one text and encoded once, with each token's
 place in the text.  Turns are spans of that text, so the tokens of assistant
-turns are found by binary search over sorted offsets.
+turns are found by binary search over sorted offsets.  Tasks hold a few
+conversations at a time, however many they are given.
 
 Rendering: a turn of role ``user`` is ``[INST]text[/INST]``, one of role
 ``assistant`` is ``text</s>``, and one of any other role is
@@ -16,10 +17,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer, processors
@@ -28,6 +30,9 @@ from emporia.sources.feeds import read_table
 
 CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "<|endoftext|>")
 LEARNED_ROLE = "assistant"
+STRETCH = 1 << 15
+"""Long conversations are encoded in stretches of at least so many characters."""
+HELD_CHARS = 1 << 20
 _CONTROL = re.compile("|".join(re.escape(c) for c in CONTROLS))
 _TAILS = "|".join(re.escape(c[1:]) for c in CONTROLS)
 _PLAIN = re.compile(rf"([<\[])(\\*)({_TAILS})")
@@ -90,6 +95,47 @@ def chat_tokenizer(content: str) -> Tokenizer:
     return tokenizer
 
 
+def encoded(tokenizer: Tokenizer, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of a rendered conversation, and ``(start, end)`` of each token.
+
+    No token reaches over a control string, so stretches that begin with one
+    give the tokens of the whole text, in memory for one stretch.
+    """
+    ids, offsets, start = [np.zeros(0, np.int32)], [np.zeros((0, 2), np.int64)], 0
+    while start < len(text):
+        control = _CONTROL.search(text, start + STRETCH)
+        end = control.start() if control else len(text)
+        tokens = tokenizer.encode(text[start:end], add_special_tokens=False)
+        ids.append(np.array(tokens.ids, np.int32))
+        offsets.append(np.array(tokens.offsets, np.int64).reshape(-1, 2) + start)
+        start = end
+    return np.concatenate(ids), np.concatenate(offsets)
+
+
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), pa.array(np.concatenate(parts)))
+
+
+def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
+    """The rows of ``formatted`` for batches of ``(conv_id, turns)``, about a million characters at a time."""
+    for batch in batches:
+        first = chars = 0
+        texts, ids, masks = [], [], []
+        for i, turns in enumerate(batch["turns"], 1):
+            text, spans = render([(t["role"], t["text"]) for t in turns.as_py()])
+            tokens, offsets = encoded(tokenizer, text)
+            texts.append(text)
+            ids.append(tokens)
+            masks.append(learned_tokens(offsets, spans))
+            chars += len(text)
+            if chars >= HELD_CHARS or i == batch.num_rows:
+                yield pa.RecordBatch.from_arrays(
+                    [batch["conv_id"].slice(first, i - first), pa.array(texts, pa.string()), _lists(ids), _lists(masks)],
+                    names=["conv_id", "formatted", "token_ids", "loss_mask"])
+                first, chars = i, 0
+                texts, ids, masks = [], [], []
+
+
 def formatted(conversations: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(conv_id, formatted, token_ids, loss_mask)``, one row per conversation.
 
@@ -99,23 +145,14 @@ def formatted(conversations: DataFrame, tokenizer_path: str) -> DataFrame:
     ``conv_id`` form one conversation.
     """
     content = Path(tokenizer_path).read_text()
-    held: list[Tokenizer] = []
-
-    @F.pandas_udf("formatted string, token_ids array<int>, loss_mask array<boolean>")
-    def encode(conversations: pd.Series) -> pd.DataFrame:
-        if not held:
-            held.append(chat_tokenizer(content))
-        rows = []
-        for turns in conversations:
-            text, spans = render([(t["role"], t["text"]) for t in turns])
-            tokens = held[0].encode(text, add_special_tokens=False)
-            mask = learned_tokens(np.array(tokens.offsets, np.int64).reshape(-1, 2), spans)
-            rows.append((text, np.array(tokens.ids, np.int32), mask))
-        return pd.DataFrame(rows, columns=["formatted", "token_ids", "loss_mask"])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return encoded_batches(batches, chat_tokenizer(content))
 
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     grouped = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return grouped.select("conv_id", encode("turns").alias("out")).select("conv_id", "out.*")
+    kind = grouped.schema["conv_id"].dataType.simpleString()
+    return grouped.mapInArrow(encode, f"conv_id {kind}, formatted string, token_ids array<int>, loss_mask array<boolean>")
 
 
 def digests(chats: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -125,24 +162,28 @@ def digests(chats: DataFrame, tokenizer_path: str) -> DataFrame:
     ``loss_sha256`` over all text under the mask, and ``loss_chars`` its length.
     """
     content = Path(tokenizer_path).read_text()
-    held: list[Tokenizer] = []
-
-    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
-    def read(texts: pd.Series, ids: pd.Series, masks: pd.Series) -> pd.DataFrame:
-        if not held:
-            held.append(chat_tokenizer(content))
-        rows = []
-        for text, tokens, mask in zip(texts, ids, masks):
-            turns = read_back(text)
-            # Masked runs are decoded one by one: each is one assistant text.
-            edges = np.flatnonzero(np.diff(np.concatenate(([0], np.asarray(mask, np.int8), [0]))))
-            runs = [tokens[a:b].tolist() for a, b in edges.reshape(-1, 2)]
-            learned = "".join(map(unescape, held[0].decode_batch(runs, skip_special_tokens=False)))
-            every = "".join(f"{role}\n{said}\n" for role, said in turns)
-            rows.append((len(turns), _sha256(every), len(learned), _sha256(learned), len(text)))
-        return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
-
-    return chats.select("conv_id", read("formatted", "token_ids", "loss_mask").alias("out")).select("conv_id", "out.*")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = chat_tokenizer(content)
+        for batch in batches:
+            rows = []
+            for text, tokens, mask in zip(batch["formatted"], batch["token_ids"], batch["loss_mask"]):
+                text, tokens = text.as_py(), tokens.values.to_numpy()
+                turns = read_back(text)
+                # Masked runs are decoded one by one: each is one assistant text.
+                edges = np.flatnonzero(np.diff(mask.values.to_numpy(zero_copy_only=False).astype(np.int8), prepend=0, append=0))
+                learned = "".join(unescape(tokenizer.decode(tokens[a:b].tolist(), skip_special_tokens=False))
+                                  for a, b in edges.reshape(-1, 2))
+                every = "".join(f"{role}\n{said}\n" for role, said in turns)
+                rows.append((len(turns), _sha256(every), len(learned), _sha256(learned), len(text)))
+            columns = [pa.array(c) for c in zip(*rows)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch["conv_id"], *columns], names=names)
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    kind = chats.schema["conv_id"].dataType.simpleString()
+    return chats.select("conv_id", "formatted", "token_ids", "loss_mask").mapInArrow(
+        read, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 
 def _sha256(text: str) -> str:

@@ -8,8 +8,10 @@ import os
 import random
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -213,6 +215,20 @@ def test_chats_can_be_read_back(spark):
         assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
 
 
+def test_chats_are_encoded_a_few_at_a_time(monkeypatch):
+    tokenizer = chat.chat_tokenizer(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text())
+    talk = [{"turn": i, "role": ("user", "assistant")[i % 2], "text": f"turn {i} é </s> " * 9} for i in range(40)]
+    text, _ = chat.render([(t["role"], t["text"]) for t in talk])
+    whole = tokenizer.encode(text, add_special_tokens=False)
+    monkeypatch.setattr(chat, "STRETCH", 500)
+    monkeypatch.setattr(chat, "HELD_CHARS", 2 * len(text))
+    ids, offsets = chat.encoded(tokenizer, text)
+    assert (ids.tolist(), list(map(tuple, offsets.tolist()))) == (whole.ids, whole.offsets)
+    got = list(chat.encoded_batches([pa.RecordBatch.from_pydict({"conv_id": range(7), "turns": [talk] * 7})], tokenizer))
+    assert [b["conv_id"].to_pylist() for b in got] == [[0, 1], [2, 3], [4, 5], [6]]
+    assert all(row == whole.ids for b in got for row in b["token_ids"].to_pylist())
+
+
 @pytest.mark.parametrize("n", [0, 5, 700])
 def test_top_inner_products_match_brute_force(spark, n):
     rng = np.random.default_rng(4)
