@@ -89,7 +89,7 @@ def order_line_upserts(feed: DataFrame, database: str = DEFAULT_DATABASE, retent
         yield pd.DataFrame(changed, columns=["id", *_TEXTS, "ts", "line", "header", "promotion", "coupon"])
 
     rows = keyed.withWatermark("event_time", watermark).groupBy("key").applyInPandasWithState(
-        follow, _OUT, "messages string", "append", GroupStateTimeout.EventTimeTimeout)
+        follow, _OUT, "messages string", "update", GroupStateTimeout.EventTimeTimeout)
     return rows.select(*(money(F.col(c)).alias(c) if c in _AMOUNTS else c for c in LINE_COLUMNS),
                        F.struct("line", "header", "promotion", "coupon").alias("version"))
 

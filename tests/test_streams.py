@@ -11,7 +11,7 @@ from emporia.sinks.topics import compact, upsert_records
 from emporia.sources.changes import distinct_messages, parse_changes, shop_changes
 from emporia.sources.feeds import FEED_SCHEMA, parse_fact_topic
 from emporia.sources.rules import FACT_RULE_FIELDS, parse_rule_changes
-from emporia.streaming import batches
+from emporia.streaming import batches, dedup
 from emporia.streaming.order_lines import VERSION, order_line_upserts
 from emporia.streaming.routing import FactTopics, typed_changes
 from tests.conftest import change, feed, rows
@@ -110,3 +110,15 @@ def test_live_routing_is_corrected_by_late_rules(spark, tmp_path, rules_first):
     assert got[1] == ("facts_old", {"id": "1", "price": "20.5", "ok": "true", "none": None, "list": '[1.5,"2"]', "o": '{"x":"é\\"\\n"}', "t": "5"},
                       {"id": "number", "price": "number", "ok": "boolean", "none": "null", "list": "array", "o": "object", "t": "string"})
     assert {seq: sink for seq, (sink, *_) in got.items()} == {1: "facts_old", 2: "facts_a", 5: "facts_new", 9: "facts_b"}
+
+
+def test_replayed_messages_count_once_without_python_workers(spark, tmp_path):
+    parts = [[(3, "a"), (1, "a"), (2, "b"), (4, None)], [(5, "a"), (6, "c"), (7, "c")], [(8, "b"), (9, "c")]]
+    schema, rows = "seq long, value string", dedup.first_copies
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{tmp_path}/in/part={i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in")
+        batches.start(rows(stream), f"{tmp_path}/progress", batches.batch_writer(f"{tmp_path}/out")).awaitTermination()
+    got = batches.read_batches(spark, f"{tmp_path}/out").collect()
+    assert sorted((r.seq, r.value) for r in got) == [(1, "a"), (2, "b"), (6, "c")]
+    assert "Pandas" not in rows(stream)._jdf.queryExecution().analyzed().toString()
