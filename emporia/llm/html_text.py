@@ -4,13 +4,17 @@ Each page is parsed once into blocks of text.  Menus, headers, footers,
 sidebars, notices, adverts, forms, scripts and reader comments are recognised
 by their elements, roles and class names.  A class name may also stand on a
 wrapper around the whole page, so it drops no element that holds the page's
-article.  What else belongs to the site's
-template is found by comparing its pages: every element subtree outside a
-marked article is hashed, hashes are counted per host, and text in subtrees
-that recur on many pages of the host is dropped.
+article.
 
-Text inside ``article`` or ``main`` elements is never taken for a template:
-several pages may carry the same article.
+What belongs to the site's template is found by comparing its pages: element
+subtrees are hashed, hashes are counted per host, and text in subtrees that
+recur on many pages of the host is dropped.  This comes first; marks and names
+judge what is left, so a short article stands out once the template is gone.
+
+Plain text inside ``article`` or ``main`` elements is never taken for a
+template: several pages may carry the same article.  Sections of an article
+whose names may mean its content as well as a part of the template, such as
+"related-work", are dropped only if they recur.
 """
 
 from __future__ import annotations
@@ -40,6 +44,9 @@ ARTICLE = frozenset(("article", "main"))
 NAMES = re.compile(r"(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!without[-_])(?<!no[-_])(?:ads?|advert\w*|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|header|"
                    r"banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|social|share|sharing|related|"
                    r"comments?|commentlist|respond|disqus\w*|search|complementary|contentinfo|hidden)(?![a-z])")
+#: Names that never mean a part of an article, wherever they stand.
+FOREIGN = re.compile(r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo|cookies?|consent|popup|modal|newsletter|subscribe|sidebar|"
+                     r"comments?|commentlist|respond|disqus\w*)(?![a-z])")
 #: Reader comments are often marked as articles of their own.
 COMMENT = re.compile(r"(?<![a-z])comments?(?![a-z])")
 #: What class names say of a block: nothing, that it is in a named element with an article, or in one without.
@@ -52,7 +59,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self.open: list[list] = []  # tag, around, article, digest, first block, named
+        self.open: list[list] = []  # tag, around, article, digest, first block, named, doubtful
         self.text: list[str] = []
 
     def _end_block(self) -> None:
@@ -63,8 +70,8 @@ class _Blocks(HTMLParser):
 
     def _close(self, upto: int) -> None:
         while len(self.open) > upto:
-            tag, around, article, digest, first, named = self.open[-1]
-            if tag not in INLINE or named:
+            tag, around, article, digest, first, named, doubtful = self.open[-1]
+            if tag not in INLINE or named or doubtful:
                 self._end_block()
             if named:
                 for block in self.blocks[first:]:
@@ -75,7 +82,7 @@ class _Blocks(HTMLParser):
                 self.open[-1][3].update(value.to_bytes(8, "little"))
             if tag not in ("html", "body"):
                 for _, inside, subtrees, _ in self.blocks[first:]:
-                    if not inside:
+                    if doubtful or not inside:
                         subtrees.append(value - (1 << 63))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,11 +105,15 @@ class _Blocks(HTMLParser):
         # An article may have a header of its own, but a page's header is around it.
         article = tag in ARTICLE and not around and not (tag == "article" and COMMENT.search(names))
         named = NAMED if not around and not article and tag not in ("html", "body") and NAMES.search(names) else PLAIN
-        if named or around and not inside:
+        # Within an article, most names may as well mean its content: whether they recur tells.
+        doubtful = bool(named and not FOREIGN.search(names) and any(x[0] == "article" and x[2] for x in self.open))
+        if doubtful:
+            named = PLAIN
+        if named or doubtful or around and not inside:
             self._end_block()
         if article:
             self._unname(tag)
-        self.open.append([tag, around, article, xxhash.xxh64(tag), len(self.blocks), named])
+        self.open.append([tag, around, article, xxhash.xxh64(tag), len(self.blocks), named, doubtful])
 
     def _unname(self, tag: str) -> None:
         """Let the names of open elements count less, or not at all, as an ``article`` or ``main`` begins in them."""
@@ -129,10 +140,9 @@ class _Blocks(HTMLParser):
         self.text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, bool, list[int]]]:
-    """Text blocks of a page in order: text, whether in an article, and hashes of the subtrees around it.
+def marked_blocks(html: str | None) -> list[tuple[str, bool, bool, list[int]]]:
+    """Text blocks of a page in order: text, whether in an article, whether named as around it, and hashes of subtrees.
 
-    If articles hold most of the page's text, only their blocks are returned.
     Articles in elements with a telling class name, such as related stories,
     count only if there is no longer article elsewhere.  If such elements hold
     all of the page's text, their names mean nothing.
@@ -142,15 +152,20 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, list[int]]]:
     page.close()
     page._close(0)
     page._end_block()
+    lengths = [sum(len(b[0]) for b in page.blocks if b[1] and b[3] == kind) for kind in (PLAIN, WRAPPED)]
+    most = WRAPPED if lengths[1] >= lengths[0] else PLAIN
+    telling = any(b[3] <= most for b in page.blocks)
+    return [(text, inside, telling and named > most, subtrees) for text, inside, subtrees, named in page.blocks]
 
-    def size(blocks: list[list]) -> int:
-        return sum(len(b[0]) for b in blocks)
 
-    marked = [b for b in page.blocks if b[1]]
-    wrapped = size([b for b in marked if b[3] == WRAPPED]) >= size([b for b in marked if b[3] == PLAIN])
-    blocks = [b for b in page.blocks if b[3] <= (WRAPPED if wrapped else PLAIN)] or page.blocks
+def page_blocks(html: str | None) -> list[tuple[str, bool, list[int]]]:
+    """The main text of a page judged alone: text, whether in an article, and hashes of subtrees for each block.
+
+    If articles hold most of the page's text, only their blocks are returned.
+    """
+    blocks = [(text, inside, subtrees) for text, inside, named, subtrees in marked_blocks(html) if not named]
     marked = [b for b in blocks if b[1]]
-    return [(text, inside, subtrees) for text, inside, subtrees, _ in (marked if 2 * size(marked) > size(blocks) else blocks)]
+    return marked if 2 * sum(len(b[0]) for b in marked) > sum(len(b[0]) for b in blocks) else blocks
 
 
 def site_of(url: str = "url") -> F.Column:
@@ -164,27 +179,29 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
     Blocks are trimmed, white space in them becomes one space, and they are
     joined by newlines.  NULL or empty pages have empty text.  A subtree is
-    part of a site's template if it occurs outside articles on at least
+    part of a site's template if it occurs on at least
     ``min_pages`` different pages of its host, however many pages the host has:
     a section's menu is on few pages of a large site.
     """
-    @F.pandas_udf("array<struct<text:string,subtrees:array<bigint>>>")
+    @F.pandas_udf("array<struct<text:string,inside:boolean,named:boolean,subtrees:array<bigint>>>")
     def parse(htmls: pd.Series) -> pd.Series:
-        return pd.Series([[{"text": t, "subtrees": s} for t, _, s in page_blocks(h)] for h in htmls], dtype=object)
+        return pd.Series([[dict(zip(("text", "inside", "named", "subtrees"), b)) for b in marked_blocks(h)] for h in htmls], dtype=object)
 
     parsed = stored(pages.select("page_id", "url", site_of().alias("host"), F.md5(F.coalesce("html", F.lit("")).cast("binary")).alias("page"),
                                  parse("html").alias("blocks")), "page-blocks")
-    unmarked = F.exists("blocks", lambda b: F.size(b["subtrees"]) > 0)
-    text = F.array_join(F.transform("blocks", lambda b: b["text"]), "\n")
-    done = parsed.where(~unmarked).select("page_id", "url", text.alias("text"))
-    rest = parsed.where(unmarked)
-    trees = rest.select("host", "page", F.explode(F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["subtrees"])))).alias("subtree")).distinct()
+    trees = parsed.select("host", "page", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree")).distinct()
     template = stored(trees.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
                       .select("host", "subtree"), "template")
     found = trees.join(template, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_list("subtree").alias("template"))
-    cleaned = rest.join(found, ["host", "page"], "left").withColumn("blocks", F.filter(
-        "blocks", lambda b: ~F.arrays_overlap(b["subtrees"], F.coalesce("template", F.array().cast("array<bigint>")))))
-    return done.union(cleaned.select("page_id", "url", text))
+    own = F.filter("blocks", lambda b: ~F.arrays_overlap(b["subtrees"], F.coalesce("template", F.array().cast("array<bigint>"))))
+    rest = parsed.join(found, ["host", "page"], "left").select("page_id", "url", F.filter(own, lambda b: ~b["named"]).alias("blocks"))
+
+    def size(blocks: F.Column) -> F.Column:
+        return F.aggregate(blocks, F.lit(0).cast("long"), lambda n, b: n + F.length(b["text"]))
+
+    marked = F.filter("blocks", lambda b: b["inside"])
+    main = F.when(2 * size(marked) > size(F.col("blocks")), marked).otherwise(F.col("blocks"))
+    return rest.select("page_id", "url", F.array_join(F.transform(main, lambda b: b["text"]), "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -282,3 +282,11 @@ def test_site_templates_are_dropped(spark):
     got = html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert sorted((r.page_id, r.text) for r in got.collect()) == [
         *((i, f"Story {i}") for i in range(8)), (20, "Welcome to our site"), (21, ""), (22, "x"), (22, "x")]
+
+
+def test_recurring_parts_are_dropped_before_articles_are_weighed(spark):
+    around = "<div>Our site has been here for many years.</div>"
+    pages = [(i, "http://a.example/", f"{around}<article><h2 id='search-results'>Story {i}</h2><section class='related'>Read on</section>"
+              f"<section id='related-work'>Work {i}</section></article><div>Tip {i}</div>") for i in range(6)]
+    got = html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert sorted((r.page_id, r.text) for r in got.collect()) == [(i, f"Story {i}\nWork {i}") for i in range(6)]
