@@ -14,6 +14,7 @@ from emporia.sources.rules import FACT_RULE_FIELDS, parse_rule_changes
 from emporia.streaming import batches, dedup
 from emporia.streaming.order_lines import VERSION, order_line_upserts
 from emporia.streaming.routing import FactTopics, typed_changes
+from emporia.streaming.traffic import clean_log_stream
 from tests.conftest import change, feed, rows
 
 
@@ -122,3 +123,8 @@ def test_replayed_messages_count_once_without_python_workers(spark, tmp_path):
     got = batches.read_batches(spark, f"{tmp_path}/out").collect()
     assert sorted((r.seq, r.value) for r in got) == [(1, "a"), (2, "b"), (6, "c")]
     assert "Pandas" not in rows(stream)._jdf.queryExecution().analyzed().toString()
+
+
+def test_clean_logs_need_no_python_workers(spark, tmp_path):
+    logs = clean_log_stream(spark.readStream.schema(FEED_SCHEMA).parquet(str(tmp_path)))
+    assert "Pandas" not in logs._jdf.queryExecution().analyzed().toString()
