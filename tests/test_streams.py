@@ -12,6 +12,7 @@ from emporia.sources.changes import distinct_messages, parse_changes, shop_chang
 from emporia.sources.feeds import FEED_SCHEMA, parse_fact_topic
 from emporia.sources.rules import FACT_RULE_FIELDS, parse_rule_changes
 from emporia.streaming import batches, dedup
+from emporia.streaming.facts import landed_changes, order_line_stream
 from emporia.streaming.order_lines import VERSION, order_line_upserts
 from emporia.streaming.routing import FactTopics, typed_changes
 from emporia.streaming.traffic import clean_log_stream
@@ -128,3 +129,10 @@ def test_replayed_messages_count_once_without_python_workers(spark, tmp_path):
 def test_clean_logs_need_no_python_workers(spark, tmp_path):
     logs = clean_log_stream(spark.readStream.schema(FEED_SCHEMA).parquet(str(tmp_path)))
     assert "Pandas" not in logs._jdf.queryExecution().analyzed().toString()
+
+
+def test_joined_lines_neither_parse_nor_compare_messages_again(spark, tmp_path):
+    schema = parse_changes(feed(spark, [])).schema
+    lines = order_line_stream(landed_changes(spark.readStream.schema(schema).parquet(str(tmp_path))))
+    plan = lines._jdf.queryExecution().analyzed().toString()
+    assert "EventTimeWatermark" in plan and "Deduplicate" not in plan and "from_json" not in plan
