@@ -79,14 +79,15 @@ def order_line_upserts(feed: DataFrame, database: str = DEFAULT_DATABASE, retent
         held = json.loads(state.get[0]) if state.exists else {}
         before = best_lines(list(held.values()), retention_ms)
         for batch in batches:
-            for m in batch.itertuples():
-                if m.message not in held or m.seq < held[m.message][0]:
-                    held[m.message] = [int(m.seq), int(m.ts), m.table, json.loads(m.fields)]
+            for message, seq, ts, table, fields in zip(*(batch[c].tolist() for c in ("message", "seq", "ts", "table", "fields"))):
+                if message not in held or seq < held[message][0]:
+                    held[message] = [seq, ts, table, json.loads(fields)]
         state.update((json.dumps(held),))
         last = max(m[1] for m in held.values()) + 2 * retention_ms
         state.setTimeoutTimestamp(max(last, state.getCurrentWatermarkMs() + 1))
         changed = [row for name, row in best_lines(list(held.values()), retention_ms).items() if row != before.get(name)]
-        yield pd.DataFrame(changed, columns=["id", *_TEXTS, "ts", "line", "header", "promotion", "coupon"])
+        if changed:
+            yield pd.DataFrame({c: [row[c] for row in changed] for c in ["id", *_TEXTS, "ts", "line", "header", "promotion", "coupon"]})
 
     rows = keyed.withWatermark("event_time", watermark).groupBy("key").applyInPandasWithState(
         follow, _OUT, "messages string", "update", GroupStateTimeout.EventTimeTimeout)
