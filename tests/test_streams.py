@@ -12,7 +12,7 @@ from emporia.sources.changes import distinct_messages, parse_changes, shop_chang
 from emporia.sources.feeds import FEED_SCHEMA, parse_fact_topic
 from emporia.sources.rules import FACT_RULE_FIELDS, parse_rule_changes
 from emporia.streaming import batches, dedup
-from emporia.streaming.facts import landed_changes, order_line_stream
+from emporia.streaming.facts import cart_add_stream, landed_changes, order_line_stream
 from emporia.streaming.order_lines import VERSION, order_line_upserts
 from emporia.streaming.routing import FactTopics, typed_changes
 from emporia.streaming.traffic import clean_log_stream
@@ -136,3 +136,18 @@ def test_joined_lines_neither_parse_nor_compare_messages_again(spark, tmp_path):
     lines = order_line_stream(landed_changes(spark.readStream.schema(schema).parquet(str(tmp_path))))
     plan = lines._jdf.queryExecution().analyzed().toString()
     assert "EventTimeWatermark" in plan and "Deduplicate" not in plan and "from_json" not in plan
+
+
+def cart(id_, ts, sku_num, type_="insert", **more):
+    return change("cart_info", type_, ts, {"id": id_, "user_id": 1, "sku_id": 2, "sku_num": sku_num}, **more)
+
+
+def test_live_cart_adds_hold_facts_and_not_messages(spark, tmp_path):
+    # The third message equals the first in all that a fact holds, yet is another one; the fourth yields no fact.
+    other = cart(1, 100, 2) | {"xid": 5}
+    parts = [[(2, cart(1, 100, 2)), (1, cart(1, 100, 2)), (3, other), (4, cart(1, 200, 1, "update", old={"sku_num": 2}))],
+             [(5, cart(1, 100, 2)), (6, other), (7, cart(1, 300, 5, "update", old={"sku_num": 1})), (8, None)]]
+    query = parts_read(spark, f"{tmp_path}/in", parts, lambda s: batches.start(
+        cart_add_stream(s), f"{tmp_path}/progress", batches.batch_writer(f"{tmp_path}/out")))
+    assert rows(batches.read_batches(spark, f"{tmp_path}/out"), "seq", "sku_num") == [(1, 2), (3, 2), (7, 4)]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
