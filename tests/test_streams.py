@@ -12,6 +12,7 @@ from emporia.sources.changes import distinct_messages, parse_changes, shop_chang
 from emporia.sources.feeds import FEED_SCHEMA, parse_fact_topic
 from emporia.sources.rules import FACT_RULE_FIELDS, parse_rule_changes
 from emporia.streaming import batches, dedup
+from emporia.streaming.dimensions import DimensionStore, change_stream
 from emporia.streaming.facts import cart_add_stream, landed_changes, order_line_stream
 from emporia.streaming.order_lines import VERSION, order_line_upserts
 from emporia.streaming.routing import FactTopics, typed_changes
@@ -151,3 +152,15 @@ def test_live_cart_adds_hold_facts_and_not_messages(spark, tmp_path):
         cart_add_stream(s), f"{tmp_path}/progress", batches.batch_writer(f"{tmp_path}/out")))
     assert rows(batches.read_batches(spark, f"{tmp_path}/out"), "seq", "sku_num") == [(1, 2), (3, 2), (7, 4)]
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+
+
+def test_live_dimensions_keep_no_state_and_count_replays_at_their_first_place(spark, tmp_path):
+    province = [change("base_province", "insert", 100, {"id": 1, "name": name}) for name in ("a", "b")]
+    rule = {"source_table": "base_province", "sink_table": "dim", "sink_family": "info", "sink_columns": "id,name", "sink_row_key": "id"}
+    store = DimensionStore(spark, f"{tmp_path}/store")
+    # Both changes have the same time; the replay of the first does not overtake the second.
+    query = parts_read(spark, f"{tmp_path}/in", [[(1, province[0]), (2, province[1])], [(3, province[0])]], lambda s: batches.start(
+        change_stream(s), f"{tmp_path}/progress", store.write_changes))
+    store.write_rules(feed(spark, [(1, {"before": None, "after": rule, "op": "r", "ts_ms": 50})]), 0)
+    assert [(r.row_key, r.cells) for r in store.view().collect()] == [("1", {"id": "1", "name": "b"})]
+    assert not query.lastProgress["stateOperators"]
