@@ -1,6 +1,6 @@
 """Main text of web pages, without what a site puts around it.
 
-Each page is parsed once into blocks of text.  Menus, headers, footers,
+Each page is parsed into blocks of text.  Menus, headers, footers,
 sidebars, notices, adverts, forms, scripts and reader comments are recognised
 by their elements, roles and class names.  A class name may also stand on a
 wrapper around the whole page, so it drops no element that holds the page's
@@ -182,19 +182,27 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     part of a site's template if it occurs on at least
     ``min_pages`` different pages of its host, however many pages the host has:
     a section's menu is on few pages of a large site.
+
+    Pages are parsed twice, for their subtrees and for their text, so that no
+    text has to be stored until the templates are known.
     """
-    @F.pandas_udf("array<struct<text:string,inside:boolean,named:boolean,subtrees:array<bigint>>>")
-    def parse(htmls: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("text", "inside", "named", "subtrees"), b)) for b in marked_blocks(h)] for h in htmls], dtype=object)
+    @F.pandas_udf("array<bigint>")
+    def subtrees(htmls: pd.Series) -> pd.Series:
+        return pd.Series([list({tree for b in marked_blocks(h) for tree in b[3]}) for h in htmls], dtype=object)
+
+    @F.pandas_udf("array<struct<text:string,inside:boolean,subtrees:array<bigint>>>")
+    def unnamed_blocks(htmls: pd.Series) -> pd.Series:
+        return pd.Series([[{"text": text, "inside": inside, "subtrees": trees} for text, inside, named, trees in marked_blocks(h) if not named]
+                          for h in htmls], dtype=object)
 
-    parsed = stored(pages.select("page_id", "url", site_of().alias("host"), F.md5(F.coalesce("html", F.lit("")).cast("binary")).alias("page"),
-                                 parse("html").alias("blocks")), "page-blocks")
-    trees = parsed.select("host", "page", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree")).distinct()
+    place = [site_of().alias("host"), F.md5(F.coalesce("html", F.lit("")).cast("binary")).alias("page")]
+    trees = stored(pages.select(*place, F.explode(subtrees("html")).alias("subtree")).distinct(), "subtrees")
     template = stored(trees.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
                       .select("host", "subtree"), "template")
     found = trees.join(template, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_list("subtree").alias("template"))
     own = F.filter("blocks", lambda b: ~F.arrays_overlap(b["subtrees"], F.coalesce("template", F.array().cast("array<bigint>"))))
-    rest = parsed.join(found, ["host", "page"], "left").select("page_id", "url", F.filter(own, lambda b: ~b["named"]).alias("blocks"))
+    parsed = pages.select("page_id", "url", *place, unnamed_blocks("html").alias("blocks"))
+    rest = parsed.join(found, ["host", "page"], "left").select("page_id", "url", own.alias("blocks"))
 
     def size(blocks: F.Column) -> F.Column:
         return F.aggregate(blocks, F.lit(0).cast("long"), lambda n, b: n + F.length(b["text"]))

@@ -17,6 +17,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from emporia.llm import chat, html_text, language, licenses, pieces, token_counts, topk
+from emporia.session import shared_dir
 
 
 def test_language_held_out_accuracy(spark, sf001):
@@ -290,3 +291,15 @@ def test_recurring_parts_are_dropped_before_articles_are_weighed(spark):
               f"<section id='related-work'>Work {i}</section></article><div>Tip {i}</div>") for i in range(6)]
     got = html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert sorted((r.page_id, r.text) for r in got.collect()) == [(i, f"Story {i}\nWork {i}") for i in range(6)]
+
+
+def test_page_texts_are_not_stored_on_the_way(spark):
+    shared = Path(shared_dir(spark))
+    before = set(shared.iterdir())
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(2000)), lambda i: F.md5(F.concat("id", F.lit("-"), i).cast("binary"))), " ")
+    html = F.concat(F.lit("<body><nav>Home</nav><p>"), text, F.lit("</p></body>"))
+    pages = spark.range(20).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), html.alias("html"))
+    got = html_text.main_text(pages).select(F.length("text").alias("n")).collect()
+    assert [r.n for r in got] == [2000 * 33 - 1] * 20
+    written = sum(f.stat().st_size for folder in set(shared.iterdir()) - before for f in folder.rglob("*") if f.is_file())
+    assert written < 2000 * 33 * 20 / 10
