@@ -10,8 +10,9 @@ in a bucket.
 A bucket does not compare all its pairs.  One member is compared with the
 others, a star, and what that links is one group already.  Stars around other
 members follow where a bucket still holds several groups.  In the end only
-members of different groups are compared pair by pair; if these are many, only
-those that share rare shingles.  All links are confirmed on the full sets.
+members of different groups are compared: pair by pair in small buckets, and in
+larger ones only those that share rare shingles, so that the pairs do not grow
+with the square of a bucket.  All links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ BANDS, BAND_BINS = 50, 6
 """Two documents at 80 % overlap miss each other in all bands once in four million cases."""
 STAR = 512
 """So many documents at most are compared with one copy of a star's centre."""
+PAIRWISE = 16
+"""Buckets with so many members or fewer compare their remaining groups pair by pair."""
 _ROWS = 256
 _RARITY_BITS = 18
 
@@ -255,23 +258,26 @@ def _linked(nodes: DataFrame, documents: DataFrame, shingle_words: int, least_pe
         met = stored(grouped.join(mixed.select("key", "size", "centre"), "key").withColumn(
             "outside", F.col("root") != F.col("centre.root")), "mixed-buckets")
         outside = met.where("outside")
-        found = outside.agg(F.count("*").alias("n"), F.sum("size").alias("pairs")).first()
-        # Stars go on as long as they join groups fast, unless so few pairs are left that a further star costs more.
-        few = (found["pairs"] or 0) <= 10 * first
-        if turn and (few or found["n"] * 2 > left):
+        found = outside.agg(F.count("*").alias("n"), F.sum(F.when(F.col("size") > PAIRWISE, F.col("size"))).alias("pairs")).first()
+        # Stars go on as long as they join groups fast, unless large buckets have so few pairs left that a further star costs more.
+        if turn and ((found["pairs"] or 0) <= first or found["n"] * 2 > left):
             break
         pairs = outside.where(near("n_shingles", "centre.n_shingles")).select(
             F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct()
         roots = _joined(roots, stored(confirmed(pairs, texts, shingle_words, least_percent), "links"))
         met, left, turn = met.select("key", "node", "n_shingles"), found["n"], turn + 1
         first = first or left
-    if not few:
-        apart = met.groupBy("node").agg(F.first("root").alias("root"), F.max("outside").alias("outside"))
-        rest = sharing_rare_shingles(apart, texts, shingle_words, least_percent)
-        return _joined(roots, stored(confirmed(rest, texts, shingle_words, least_percent), "links"))
-    others = outside.select("key", F.col("node").alias("other"), F.col("n_shingles").alias("n_other"), F.col("root").alias("other_root"))
-    rest = others.join(met, "key").where((F.col("root") != F.col("other_root")) & near("n_shingles", "n_other")).select(
-        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    # Two members of different groups are never both in their bucket's largest one.
+    groups = met.groupBy("key", "root").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("largest"))
+    met = stored(met.join(largest, "key").select("key", "node", "n_shingles", "root", "size", (F.col("root") != F.col("largest")).alias("outside")),
+                 "remaining-buckets")
+    small = met.where(F.col("size") <= PAIRWISE)
+    others = small.where("outside").select("key", F.col("node").alias("other"), F.col("n_shingles").alias("n_other"), F.col("root").alias("other_root"))
+    pairs = others.join(small, "key").where((F.col("root") != F.col("other_root")) & near("n_shingles", "n_other")).select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+    apart = met.where(F.col("size") > PAIRWISE).groupBy("node").agg(F.first("root").alias("root"), F.max("outside").alias("outside"))
+    rest = pairs.union(sharing_rare_shingles(apart, texts, shingle_words, least_percent)).distinct()
     return _joined(roots, stored(confirmed(rest, texts, shingle_words, least_percent), "links"))
 
 

@@ -49,8 +49,9 @@ def made_up_documents(rng):
     return texts
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_equals_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed,pairwise", [(1, minhash.PAIRWISE), (2, minhash.PAIRWISE), (2, 2)])
+def test_equals_all_pairs(spark, monkeypatch, seed, pairwise):
+    monkeypatch.setattr(minhash, "PAIRWISE", pairwise)
     rng = random.Random(seed)
     texts = made_up_documents(rng)
     texts += rng.choices(texts, k=30)
@@ -70,6 +71,29 @@ def test_large_star_and_those_it_leaves_out(spark, monkeypatch):
     assert sorted((tuple(r) for r in got), key=repr) == compared(documents)
 
 
+def test_texts_beside_a_large_group_are_not_compared_with_all_of_it(spark, monkeypatch):
+    def edited(base, name, places):
+        words = [f"{base}{i}" for i in range(100)]
+        for at in places:
+            words[at] = f"{name}at{at}"
+        return " ".join(words)
+
+    rng = random.Random(5)
+    texts = [edited(base, f"{base}{i}", [rng.randrange(1, 99)]) for base, n in (("a", 300), ("b", 600)) for i in range(n)]
+    # Seven edits far from each other leave fourteen shingles of their own: too many for a link with any other text.
+    texts += [edited("a", f"apart{i}", range(3 + i % 10, 99, 13)) for i in range(10)]
+    compared_pairs, confirmed = [], minhash.confirmed
+
+    def counted(pairs, *rest):
+        compared_pairs.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(minhash, "confirmed", counted)
+    got = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in got.where("kept").collect()} == {0, 300, *range(900, 910)}
+    assert compared_pairs[-1] < 300
+
+
 @pytest.mark.parametrize("percent", [80, 87])
 def test_rare_shingles_find_every_link(spark, percent):
     rng = random.Random(percent)
