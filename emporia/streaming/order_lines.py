Live order lines: pass one text per message to Python and back

Symptom: order_line_stream_final used 6062 CPU seconds per input GB (0.02 GB of input), most of them in Python workers.
Evidence: Orders hold about four messages each, and converting 7 columns in and 20 columns out for every order cost more than matching its messages; Python took 4869 CPU seconds per GB, the JVM 1040.
Fix: Each message reaches the state function as one JSON text, and each changed line comes back as one, which Spark reads into columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1969 -> 1742 s, shuffle 0.36 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 9565 -> 6587 s, shuffle 2.12 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 6.90 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 2364 -> 1663 s, shuffle 0.36 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -25,7 +25,9 @@ from emporia import DEFAULT_DATABASE
 from emporia.functions.numbers import money
 from emporia.plans.facts import LINE_COLUMNS, LINE_RETENTION_MS, ORDER_TABLES
 from emporia.session import ship_by_value
+from emporia.sinks.topics import JSON_OPTIONS
 from emporia.sources.changes import parse_changes
+from emporia.sources.feeds import parse_fact_topic
 
 #: Messages later than this are no longer awaited; wide enough for a week's feed with all its late messages.
 WATERMARK = "30 days"
@@ -69,8 +71,9 @@ def order_line_upserts(feed: DataFrame, database: str = DEFAULT_DATABASE, retent
     changes = parse_changes(feed.select("seq", "value", F.md5(F.col("value").cast("binary")).alias("message")), keep=["message"])
     wanted = changes.where((F.col("database") == database) & (F.col("type") == "insert") & F.col("table").isin(ORDER_TABLES))
     order = F.when(F.col("table") == "order_info", F.col("data")["id"]).otherwise(F.col("data")["order_id"])
-    keyed = wanted.select(order.alias("key"), "seq", "ts", "event_time", "message", "table", F.to_json("data", {
-        "ignoreNullFields": "false"}).alias("fields")).where("key is not null and event_time is not null")
+    # Orders are small: most of their cost is converting columns for Python and back, so one text passes each way.
+    text = F.to_json(F.struct("message", "seq", "ts", "table", "data"), JSON_OPTIONS)
+    keyed = wanted.select(order.alias("key"), "event_time", text.alias("change")).where("key is not null and event_time is not null")
 
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -79,20 +82,20 @@ def order_line_upserts(feed: DataFrame, database: str = DEFAULT_DATABASE, retent
         held = json.loads(state.get[0]) if state.exists else {}
         before = best_lines(list(held.values()), retention_ms)
         for batch in batches:
-            for message, seq, ts, table, fields in zip(*(batch[c].tolist() for c in ("message", "seq", "ts", "table", "fields"))):
+            for message, seq, ts, table, data in (json.loads(change).values() for change in batch["change"]):
                 if message not in held or seq < held[message][0]:
-                    held[message] = [seq, ts, table, json.loads(fields)]
+                    held[message] = [seq, ts, table, data]
         state.update((json.dumps(held),))
         last = max(m[1] for m in held.values()) + 2 * retention_ms
         state.setTimeoutTimestamp(max(last, state.getCurrentWatermarkMs() + 1))
         changed = [row for name, row in best_lines(list(held.values()), retention_ms).items() if row != before.get(name)]
         if changed:
-            yield pd.DataFrame({c: [row[c] for row in changed] for c in ["id", *_TEXTS, "ts", "line", "header", "promotion", "coupon"]})
+            yield pd.DataFrame({"value": [json.dumps(row) for row in changed]})
 
     rows = keyed.withWatermark("event_time", watermark).groupBy("key").applyInPandasWithState(
-        follow, _OUT, "messages string", "update", GroupStateTimeout.EventTimeTimeout)
-    return rows.select(*(money(F.col(c)).alias(c) if c in _AMOUNTS else c for c in LINE_COLUMNS),
-                       F.struct("line", "header", "promotion", "coupon").alias("version"))
+        follow, "value string", "messages string", "update", GroupStateTimeout.EventTimeTimeout)
+    return parse_fact_topic(rows, _OUT).select(*(money(F.col(c)).alias(c) if c in _AMOUNTS else c for c in LINE_COLUMNS),
+                                               F.struct("line", "header", "promotion", "coupon").alias("version"))
 
 
 ship_by_value(__name__)

@@ -3,6 +3,8 @@
 All records are made up for the tests.
 """
 
+import re
+
 import pytest
 
 from emporia.plans import facts, routing
@@ -44,7 +46,7 @@ def promotion(line_id, order, ts, activity):
 
 
 ORDERS = [
-    [(1, line(1, 10, 1000)), (2, promotion(1, 10, 2000, 5)), (3, line(2, 10, 1000)), (4, line(3, 11, 1000)), (5, header(12, 900, 1)), (6, None)],
+    [(1, line(1, 10, 1000)), (2, promotion(1, 10, 2000, 5)), (3, line(2, 10, 1000, sku_name='é "\\u0001\n')), (4, line(3, 11, 1000)), (5, header(12, 900, 1)), (6, None)],
     # The header comes after its lines, one beyond the bound; a replayed promotion; a line after its header.
     [(7, header(10, 6000, 8)), (8, promotion(1, 10, 2000, 5)), (9, header(11, 6001, 8)), (10, line(4, 12, 1000)), (11, "{broken")],
     # Later matches replace earlier ones, also through the first copy of a replayed message.
@@ -65,6 +67,13 @@ def test_live_order_lines_end_in_the_batch_fact(spark, tmp_path):
         "1": ("9", "6", None), "2": ("9", None, None), "4": ("1", None, "2"), None: ("1", None, None)}
 
 
+def test_few_columns_of_an_order_pass_to_python(spark, tmp_path):
+    lines = order_line_upserts(spark.readStream.schema(FEED_SCHEMA).parquet(str(tmp_path)))
+    plan = lines._jdf.queryExecution().analyzed().toString()
+    passed, returned = re.search(r"FlatMapGroupsInPandasWithState.*? follow\((.*?)\)#\d+, \[(.*?)\]", plan).groups()
+    assert [re.sub(r"#.*", "", c) for c in passed.split(", ")] == ["key", "event_time", "change"] and "," not in returned, plan
+
+
 def test_state_of_finished_orders_is_released(spark, tmp_path):
     later = [(20, header(99, 10_000_000, 1))]
     query = parts_read(spark, f"{tmp_path}/in", [*ORDERS[:1], later, [(21, header(98, 10_000_001, 1))]], lambda stream: batches.start(
