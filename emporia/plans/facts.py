@@ -131,13 +131,12 @@ def order_line_facts(changes: DataFrame, retention_ms: int = LINE_RETENTION_MS)
                  "split_total_amount", "split_activity_amount", "split_coupon_amount", "ts",
                  "user_id", "province_id"]
     best = F.max_by(F.struct(*[F.col(c) for c in line_cols]), F.struct("l_seq", "h_seq"))
-    base = joined.groupBy("id").agg(best.alias("l")).select("id", "l.*")
+    base = joined.groupBy("id").agg(best.alias("l")).select("id", F.col("l.ts").alias("line_ts"), "l")
 
     promos = inserts(changes, "order_detail_activity", ["order_detail_id", "activity_id", "activity_rule_id"])
     coupons = inserts(changes, "order_detail_coupon", ["order_detail_id", "coupon_id"])
-    promo = _attached(base, promos, ["activity_id", "activity_rule_id"], retention_ms)
-    coupon = _attached(base, coupons, ["coupon_id"], retention_ms)
-    out = base.join(promo, "id", "left").join(coupon, "id", "left")
+    out = _attached(base, promos, ["activity_id", "activity_rule_id"], retention_ms)
+    out = _attached(out, coupons, ["coupon_id"], retention_ms).select("*", "l.*")
     return out.select(
         "id", "order_id", "sku_id", "user_id", "province_id", "activity_id", "activity_rule_id", "coupon_id",
         "sku_name", money(F.col("order_price")).alias("order_price"), "sku_num", "create_time",
@@ -146,14 +145,16 @@ def order_line_facts(changes: DataFrame, retention_ms: int = LINE_RETENTION_MS)
         money(F.col("split_coupon_amount")).alias("split_coupon_amount"), "ts")
 
 
-def _attached(base: DataFrame, extras: DataFrame, columns: list[str], retention_ms: int) -> DataFrame:
-    """Per line id, the latest ``extras`` row for it within ``retention_ms``."""
-    keyed = base.select(F.col("id").alias("line_id"), F.col("ts").alias("line_ts"))
+def _attached(lines: DataFrame, extras: DataFrame, columns: list[str], retention_ms: int) -> DataFrame:
+    """``lines``, unique by ``id``, with ``columns`` of the latest ``extras`` row for each within ``retention_ms``.
+
+    The lines go through the join themselves, so what made them runs once.
+    """
     extras = extras.withColumnRenamed("seq", "x_seq").withColumnRenamed("ts", "x_ts")
-    matched = interval_join(keyed, extras, [("line_id", "order_detail_id")], "line_ts", "x_ts",
-                            -retention_ms, retention_ms)
+    matched = interval_join(lines, extras, [("id", "order_detail_id")], "line_ts", "x_ts", -retention_ms, retention_ms, "left")
+    kept = [F.first(c).alias(c) for c in lines.columns if c != "id"]
     pick = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("x_seq"))
-    return matched.groupBy(F.col("line_id").alias("id")).agg(pick.alias("x")).select("id", "x.*")
+    return matched.groupBy("id").agg(*kept, pick.alias("x")).select("*", "x.*").drop("x")
 
 
 @written_to("order-lines", key=["id"])

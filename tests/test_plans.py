@@ -4,6 +4,8 @@ products and no Python evaluation in the batch jobs."""
 import pytest
 
 from emporia.plans import demos, dimensions, facts, feed, summaries, traffic
+from emporia.sources.changes import shop_changes
+from emporia.sources.feeds import read_feed
 
 
 def before_writing(job):
@@ -35,3 +37,9 @@ def test_dictionary_lookup_is_broadcast(spark, sf001):
     df = before_writing(facts.fact_comment)(spark, sf001)
     df.collect()
     assert "BroadcastHashJoin" in plan(df)
+
+
+def test_order_lines_are_joined_once(spark, sf001):
+    lines = facts.order_line_facts(shop_changes(read_feed(spark, sf001, "topic_db"), "shopdb"))
+    # One join each for headers, promotions and coupons.
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3
