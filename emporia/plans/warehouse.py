@@ -51,11 +51,17 @@ def warehouse_tables(spark: SparkSession, root: str, database: str = DEFAULT_DAT
         "traffic_action_log": traffic.action_records(logs),
     }
     tables = {name: (rows.select("*", day), ["event_date"]) for name, rows in dated.items()}
-    tables["routed_facts"] = route_facts(changes, fact_rule_changes(spark, root)).select("*", day), ["sink_table", "event_date"]
-    tables["dimensions"] = dimension_rows(changes, dim_rule_changes(spark, root), database), ["sink_table"]
+    fact_rules, dim_rules = fact_rule_changes(spark, root), dim_rule_changes(spark, root)
+    tables["routed_facts"] = route_facts(with_rules(changes, fact_rules), fact_rules).select("*", day), ["sink_table", "event_date"]
+    tables["dimensions"] = dimension_rows(with_rules(changes, dim_rules), dim_rules, database), ["sink_table"]
     return tables
 
 
+def with_rules(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Changes of the source tables that ``rules`` name; those of others are not read, as ``changes`` is laid out by table."""
+    return changes.where(F.col("table").isin([r.source_table for r in rules.select("source_table").distinct().collect()]))
+
+
 def built_warehouse(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
     """Build the warehouse of the feeds below ``root`` into ``target``, unless it is there, and return its tables."""
     inputs = [read_table(spark, root, t) for t in ("topic_db", "topic_log", "dim_rule_feed", "fact_rule_feed")]
@@ -67,10 +73,11 @@ def built_warehouse(spark: SparkSession, root: str, target: str) -> dict[str, Da
 
 def warehouse_daily_build(spark: SparkSession, root: str) -> DataFrame:
     """Rows per stored table and day, counted from the tables as they are read back; dimensions have no day."""
-    def counts(name: str, table: DataFrame) -> DataFrame:
+    def days(name: str, table: DataFrame) -> DataFrame:
         named = F.col("sink_table") if name in BY_RULE else F.lit(name)
         day = F.col("event_date") if "event_date" in table.columns else F.lit(None).cast("string")
-        return table.select(named.alias("table_name"), day.alias("event_date")).groupBy("table_name", "event_date").agg(F.count("*").alias("row_ct"))
+        return table.select(F.lit(name).alias("stored_as"), named.alias("table_name"), day.alias("event_date"))
 
     tables = built_warehouse(spark, root, f"{shared_dir(spark)}/warehouse")
-    return reduce(DataFrame.unionByName, (counts(name, table) for name, table in tables.items()))
+    rows = reduce(DataFrame.unionByName, (days(name, table) for name, table in tables.items()))
+    return rows.groupBy("stored_as", "table_name", "event_date").agg(F.count("*").alias("row_ct")).drop("stored_as")

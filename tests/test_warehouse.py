@@ -3,6 +3,8 @@
 All records are made up for the tests.
 """
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,24 @@ def test_built_tables_hold_the_rows_of_the_jobs(spark, tmp_path):
     assert more["fact_order_detail"].count() == again["fact_order_detail"].count() + 1
 
 
+def test_rows_of_all_tables_are_counted_together(spark, tmp_path):
+    # The routed table has the name of another one; both keep their own count.
+    rules = [RULES[0] | {"after": RULES[0]["after"] | {"sink_table": "fact_comment"}}]
+    got = warehouse.warehouse_daily_build(spark, land(spark, str(tmp_path), CHANGES, LOGS, rules))
+    assert rows(got) == [("fact_comment", "1970-01-01", 1), ("fact_comment", "1970-01-01", 1), ("fact_order_detail", "1970-01-01", 1),
+                         ("traffic_page_log", "1970-01-01", 1), ("traffic_start_log", "1970-01-02", 1)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
+def test_changes_of_tables_without_rules_are_not_read(spark, tmp_path):
+    spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "table string, seq long").write.partitionBy("table").parquet(f"{tmp_path}/changes")
+    changes = spark.read.parquet(f"{tmp_path}/changes")
+    rules = spark.createDataFrame([("b",), ("b",), (None,), ("c",)], "source_table string")
+    got = warehouse.with_rules(changes, rules)
+    assert rows(got, "seq") == [(2,)] and rows(warehouse.with_rules(changes, rules.limit(0))) == []
+    assert re.search(r"PartitionFilters: \[[^\]]*table#\d+ IN", got._jdf.queryExecution().executedPlan().toString())
+
+
 def test_a_failed_build_is_not_published(spark, tmp_path):
     store, good = Warehouse(spark, str(tmp_path)), spark.range(3).withColumn("day", F.lit(None).cast("string"))
     broken = good.withColumn("id", F.raise_error(F.lit("broken")).cast("long"))
