@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.components import connected_components
@@ -233,11 +233,20 @@ def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
         "node", F.coalesce("joined", "root").alias("root")), "groups")
 
 
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``(key, node, n_shingles)`` for each of ``nodes(node, n_shingles, bands)`` in each bucket that it shares with others.
+
+    Most keys have one member.  Counting them first and joining the counts
+    would combine next to nothing and shuffle every key twice.
+    """
+    members = F.count("*").over(Window.partitionBy("key"))
+    probes = nodes.select(F.explode("bands").alias("key"), "node", "n_shingles")
+    return probes.withColumn("n", members).where("n > 1").drop("n")
+
+
 def _linked(nodes: DataFrame, documents: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
     """``(node, root)`` for those of the distinct sets ``nodes(node, first, n_shingles, bands)`` that share a bucket."""
-    probes = nodes.select("node", "n_shingles", F.explode("bands").alias("key"))
-    shared = probes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    met = stored(probes.join(shared.select("key"), "key"), "buckets")
+    met = stored(shared_buckets(nodes), "buckets")
     roots = stored(met.select("node", F.col("node").alias("root")).distinct(), "groups")
     names = nodes.join(roots, "node", "left_semi").select("node", "first.*")
     rows = documents.select("text", F.col("doc_id").alias("own_id"), text_key().alias("own_key"))

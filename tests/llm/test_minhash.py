@@ -62,6 +62,14 @@ def test_equals_all_pairs(spark, monkeypatch, seed, pairwise):
     assert sorted((tuple(r) for r in minhash.near_duplicates(table).collect()), key=repr) == compared(documents)
 
 
+def test_shared_buckets_are_found_in_one_shuffle(spark):
+    nodes = spark.createDataFrame([(1, 5, [10, 20, 30]), (2, 6, [11, 20, 30]), (3, 7, [12, 21, 30]), (4, 8, [13, 22, 31]), (5, 9, [])],
+                                  "node long, n_shingles long, bands array<long>")
+    found = minhash.shared_buckets(nodes)
+    assert sorted(map(tuple, found.collect())) == [(20, 1, 5), (20, 2, 6), (30, 1, 5), (30, 2, 6), (30, 3, 7)]
+    assert minhash.shared_buckets(nodes)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_large_star_and_those_it_leaves_out(spark, monkeypatch):
     monkeypatch.setattr(minhash, "STAR", 4)
     words = [f"w{i}" for i in range(100)]
